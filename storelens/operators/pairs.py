@@ -31,9 +31,14 @@ def count_pairs(
     """
     first, second = names
     distinct = rows.select(F.col(basket).alias("_basket"), F.col(item).alias("_item")).distinct()
-    left = distinct.select("_basket", F.col("_item").alias(first))
-    right = distinct.select("_basket", F.col("_item").alias(second))
-    pairs = left.join(right, "_basket").filter(F.col(first) < F.col(second))
+    # Both sides are the same DataFrame under two aliases, so Spark plans the
+    # baskets once and reuses that exchange for the second side.
+    left, right = distinct.alias("l"), distinct.alias("r")
+    pairs = (
+        left.join(right, F.col("l._basket") == F.col("r._basket"))
+        .filter(F.col("l._item") < F.col("r._item"))
+        .select(F.col("l._item").alias(first), F.col("r._item").alias(second))
+    )
     counted = pairs.groupBy(first, second).agg(F.count(F.lit(1)).alias(count_name))
     if min_count > 1:
         counted = counted.filter(F.col(count_name) >= min_count)

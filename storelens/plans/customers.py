@@ -250,32 +250,30 @@ def cohort_behavior(store: Store, new_since: dt.date = NEW_SINCE, measure: str =
     customer grain.
     """
     check_measure(measure)
-    per_invoice = invoice_line_summary(store.invoice_line).join(
-        store.invoice.select("invoice_id", "customer_id", "total"), "invoice_id"
+    # One pass over invoice: every invoice gives the first date, and those with
+    # lines (line_rows not NULL after the left join) give the line metrics.
+    per_invoice = store.invoice.select("invoice_id", "customer_id", "invoice_date", "total").join(
+        invoice_line_summary(store.invoice_line), "invoice_id", "left"
     )
     spend = (
         F.col("total") * F.col("line_rows") if measure == "header" else F.col("line_revenue")
     )
-    per_customer = per_invoice.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("frequency"),
-        F.sum("units").alias("items"),
-        F.sum(spend).alias("spending"),
-    )
-    first = store.invoice.groupBy("customer_id").agg(
-        F.to_date(F.min("invoice_date")).alias("first_day")
-    )
-    typed = (
-        per_customer.join(first, "customer_id")
-        .join(store.customer.select("customer_id"), "customer_id")
-        .select(
-            F.when(F.col("first_day") >= F.lit(new_since), "New")
-            .otherwise("Long_Term")
-            .alias("customer_type"),
-            "frequency",
-            "items",
-            "spending",
-            round_ratio(F.col("spending"), F.col("frequency")).alias("per_purchase"),
+    per_customer = (
+        per_invoice.groupBy("customer_id")
+        .agg(
+            F.to_date(F.min("invoice_date")).alias("first_day"),
+            F.count("line_rows").alias("frequency"),
+            F.sum("units").alias("items"),
+            F.sum(spend).alias("spending"),
         )
+        .filter(F.col("frequency") > 0)
+    )
+    typed = per_customer.join(store.customer.select("customer_id"), "customer_id").select(
+        F.when(F.col("first_day") >= F.lit(new_since), "New").otherwise("Long_Term").alias("customer_type"),
+        "frequency",
+        "items",
+        "spending",
+        round_ratio(F.col("spending"), F.col("frequency")).alias("per_purchase"),
     )
     return typed.groupBy("customer_type").agg(
         mean_2dp(F.sum("frequency"), F.count("frequency"), 0).alias("avg_frequency"),

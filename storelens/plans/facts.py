@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import line_amount
@@ -105,15 +105,9 @@ def best_ties(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Rows whose `value` is the highest in their group, ties kept (dense rank 1).
 
     NULL values rank last, so a group whose values are all NULL keeps all of them;
-    NULL group keys form their own group. Written as a per-group max joined back
-    (null-safe) instead of a window: the max table is group-sized, so the join
-    can be broadcast and the large side is never re-shuffled or sorted per group.
+    NULL group keys form their own group. A window max per group over `df`, which
+    callers pass already aggregated (one row per artist or genre of a group), so
+    the window sorts aggregate rows, never line rows, and `df` is computed once.
     """
-    group = list(group)
-    renamed = {g: f"_g{i}" for i, g in enumerate(group)}
-    best = df.groupBy(*group).agg(F.max(value).alias("_best"))
-    best = best.select(*[F.col(g).alias(renamed[g]) for g in group], "_best")
-    cond = F.col(value).eqNullSafe(F.col("_best"))
-    for g in group:
-        cond = cond & F.col(g).eqNullSafe(F.col(renamed[g]))
-    return df.join(best, cond, "inner").drop("_best", *renamed.values())
+    best = F.max(value).over(Window.partitionBy(*group))
+    return df.withColumn("_best", best).filter(F.col(value).eqNullSafe(F.col("_best"))).drop("_best")
