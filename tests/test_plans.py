@@ -16,6 +16,8 @@ JOBS = [
     catalog.genre_sales_by_country_matrix,
     catalog.top_artists_by_units,
     catalog.top_albums_by_revenue,
+    catalog.media_type_sales_job,
+    catalog.monthly_units_by_genre_job,
     customers.top_customers_per_country_job,
     customers.top_track_per_customer_job,
     customers.multi_genre_customers_job,
