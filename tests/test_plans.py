@@ -26,6 +26,7 @@ JOBS = [
     sales.regional_behavior_header,
     sales.country_spend_profile_header,
     sales.country_revenue_ranking_job,
+    sales.support_rep_performance_job,
     retention.monthly_churn_job,
     retention.risk_profile_job,
     retention.lifetime_value_job,
