@@ -1,15 +1,15 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Each node's label starts as its own id and repeatedly becomes the smallest
-label among itself and its neighbours, with a pointer-jumping step
-(label := min(label, label of label)) that shortens long chains. At the fixed
-point every node carries the smallest id of its component.
+Each node's label starts as its own id. In every round it becomes the smallest
+label among itself, its neighbours and the node that its label names. A node that
+learns a smaller label also passes it to the node that its old label names, so
+whole parts of the graph are joined at once and long paths settle in a number of
+rounds that grows with the logarithm of their length. At the fixed point every node
+carries the smallest id of its component.
 
-Every round is a pair of joins and aggregations over the edge and label tables,
-distributed like any other shuffle. Each round's labels are checkpointed to the
-session's checkpoint folder, which cuts the lineage so late rounds neither
-re-plan nor recompute earlier ones, and lets a job that lost executors resume
-from the last round instead of from the start.
+Every round is a few joins and aggregations over the edge and label tables. Its
+labels are checkpointed to the session's checkpoint folder, so later rounds neither
+re-plan nor recompute earlier ones and don't depend on executors that were lost.
 """
 
 from __future__ import annotations
@@ -18,13 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id connected to it.
 
-    nodes: column `id`. edges: columns `src`, `dst` (either direction; self
-    loops and repeats are harmless). Returns `id`, `component`. Raises if the
-    labels are still changing after `max_rounds` rounds, rather than return a
-    partial answer.
+    nodes: column `id`. edges: columns `src`, `dst` between these nodes (either
+    direction; self loops and repeats are harmless). Returns `id`, `component`.
     """
     both = (
         edges.select("src", "dst")
@@ -33,28 +31,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         .distinct()
         .checkpoint()
     )
-    labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
+    labels = nodes.select("id").distinct().withColumn("label", F.col("id"))
+    while True:
         offered = (
             both.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("label").alias("offered"))
         )
         spread = labels.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("offered", "label")).alias("label")
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("offered", "label")).alias("label")
         )
-        hop = spread.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        jumped = spread.join(hop, "label", "left").select(
-            "id", F.least("label", F.coalesce("hop", "label")).alias("label")
+        passed = (
+            spread.filter(F.col("label") < F.col("old"))
+            .groupBy(F.col("old").alias("id"))
+            .agg(F.min("label").alias("passed"))
         )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "before"), "id")
-            .filter(F.col("label") != F.col("before"))
-            .limit(1)
-            .count()
+        taken = (
+            spread.join(passed, "id", "left")
+            .select("id", "old", F.least("label", F.coalesce("passed", "label")).alias("label"))
+            .checkpoint()
         )
-        labels = jumped
-        if changed == 0:
+        named = taken.filter(F.col("label") < F.col("id")).select(F.col("id").alias("label"), F.col("label").alias("next"))
+        jumped = (
+            taken.join(named, "label", "left")
+            .select("id", "old", F.least("label", F.coalesce("next", "label")).alias("label"))
+            .checkpoint()
+        )
+        labels = jumped.select("id", "label")
+        if jumped.filter(F.col("label") < F.col("old")).isEmpty():
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
