@@ -130,7 +130,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch, words, lengths in _in_batches(batches):
         docs, hashes, _ = shingles(words, lengths)
         found = _lists(hashes.view(np.int64), np.bincount(docs, minlength=len(lengths)))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], found], ["doc_id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch["id"], found], ["id", "elements"])
 
 
 def document_classes(docs: DataFrame) -> DataFrame:
@@ -160,23 +160,13 @@ def document_classes(docs: DataFrame) -> DataFrame:
         F.explode("keys").alias("key"), F.col("doc_id").alias("id"), "size"
     )
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id")))
-        sets = stored(
-            texts.join(wanted.distinct(), "doc_id", "left_semi")
-            .select("doc_id", word_hashes(F.col("text")).alias("words"))
-            .mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"),
-            "shingle-sets",
-        )
-        common = F.size(F.array_intersect("one", "other"))
-        return (
-            pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
-            .filter(common * 9 >= (F.size("one") + F.size("other")) * 4)
-            .select("a", "b")
+    def sets_of(ids: DataFrame) -> DataFrame:
+        wanted = texts.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+        return wanted.select(F.col("doc_id").alias("id"), word_hashes(F.col("text")).alias("words")).mapInArrow(
+            _shingle_sets, "id long, elements array<long>"
         )
 
-    classes = similar_classes(members, similar)
+    classes = similar_classes(members, sets_of)
     named = firsts.join(classes.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "text_a", "text_b", F.coalesce("class_id", "first_id").alias("class_id")
     )

@@ -38,17 +38,20 @@ def shingles(line: Column) -> Column:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """One row per distinct line: its hash, its first document and its smallest shingle hashes.
+    """One row per distinct line: its hash, its first document, the number and the smallest hashes of its shingles.
 
     Different orders of the same hash stand for different hash functions: each
     compares the hashes after flipping other bits of them.
     """
     flips = [(i * 0x9E3779B97F4A7C15 + 0x1234567) % 2**64 - 2**63 for i in range(BANDS * ROWS)]
     hashed = lines(docs).select(
-        "doc_id", "line_a", "line_b", F.explode(shingles(F.col("line"))).alias("shingle")
-    ).select("doc_id", "line_a", "line_b", F.xxhash64("shingle").alias("hash"))
+        "doc_id", "line_a", "line_b", F.array_distinct(shingles(F.col("line"))).alias("shingles")
+    ).select("doc_id", "line_a", "line_b", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    hashed = hashed.withColumn("hash", F.xxhash64("shingle"))
     least = [F.min(F.col("hash").bitwiseXOR(F.lit(flip))).alias(f"m{i}") for i, flip in enumerate(flips)]
-    return hashed.groupBy("line_a", "line_b").agg(F.min("doc_id").alias("first_doc"), *least)
+    return hashed.groupBy("line_a", "line_b").agg(
+        F.min("doc_id").alias("first_doc"), F.min("size").alias("size"), *least
+    )
 
 
 def line_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,32 +59,25 @@ def line_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     keys = [F.xxhash64(F.lit(band), *(f"m{band * ROWS + row}" for row in range(ROWS))) for band in range(BANDS)]
     distinct = stored(
         _signatures(docs).select(
-            F.monotonically_increasing_id().alias("id"), "line_a", "line_b", "first_doc", F.array(*keys).alias("keys")
+            F.monotonically_increasing_id().alias("id"), "line_a", "line_b", "first_doc", "size", F.array(*keys).alias("keys")
         ),
         "distinct-lines",
     )
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-        wanted = distinct.join(ids, "id", "left_semi").select("id", "line_a", "line_b")
-        sets = stored(
-            lines(docs)
-            .join(wanted, ["line_a", "line_b"])
-            .groupBy("id")
-            .agg(F.first("line").alias("line"))
-            .select("id", F.array_distinct(shingles(F.col("line"))).alias("shingles")),
-            "line-shingles",
+    def sets_of(ids: DataFrame) -> DataFrame:
+        # Of a line that occurs often, only its first document's copy is taken.
+        wanted = distinct.join(ids, "id", "left_semi").select(
+            "id", "line_a", "line_b", F.col("first_doc").alias("doc_id")
         )
-        common = F.size(F.array_intersect("one", "other"))
         return (
-            pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b")
-            .filter(common * 9 >= (F.size("one") + F.size("other")) * 4)
-            .select("a", "b")
+            lines(docs)
+            .join(wanted, ["doc_id", "line_a", "line_b"])
+            .dropDuplicates(["id"])
+            .select("id", F.array_distinct(F.transform(shingles(F.col("line")), lambda x: F.xxhash64(x))).alias("elements"))
         )
 
-    members = distinct.select(F.explode("keys").alias("key"), "id", F.lit(1).alias("size"))
-    return distinct, similar_classes(members, similar)
+    members = distinct.select(F.explode("keys").alias("key"), "id", "size")
+    return distinct, similar_classes(members, sets_of)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

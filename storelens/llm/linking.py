@@ -1,10 +1,11 @@
 """Classes of similar items among those that share a bucket, without all pairs.
 
-Each member of a bucket is first compared with one leader. Members that end up in
-one class need no further comparison with each other, so a bucket of a million
-copies costs a million comparisons. Buckets that still hold several classes get new
-leaders while that is cheaper than comparing what is left pair by pair; then the
-remaining pairs of different classes are all compared, so no link is lost.
+Each item is first compared with one leader, the smallest item that shares a bucket
+with it. Members that end up in one class need no further comparison with each
+other, so a million copies cost a million comparisons. Where buckets still hold
+several classes, items are compared with leaders drawn anew while that is cheaper
+than comparing what is left pair by pair; then all remaining pairs of different
+classes are compared, so no link is lost.
 """
 
 from __future__ import annotations
@@ -17,87 +18,103 @@ from pyspark.sql import functions as F
 from storelens.llm.tables import stored
 from storelens.operators.components import connected_components
 
-# Another leader is tried while the pairs left exceed so many times the members left.
+# New leaders are drawn while the pairs left exceed so many times the members left.
 PAIRS_PER_MEMBER = 4
-LEADER_TURNS = 4
+LEADER_TURNS = 3
 
 
-def similar_classes(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Classes of items linked by similarity.
+def similar_classes(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Classes of items linked by a Jaccard similarity of at least 0.8.
 
-    members: `key` (a bucket), `id` (long) and `size`. Two items can be similar only
-    if the smaller size is at least 0.8 of the larger. similar: given pairs `a`, `b`
-    with a < b, returns those that are similar. Returns `id` and `class_id` (the
-    smallest id of its class) for all items that have a link.
+    members: `key` (a bucket), `id` (long) and `size`, the number of elements in the
+    item's set. sets_of: given a table of `id`, returns `id` and `elements`, the
+    distinct elements of each. Returns `id` and `class_id` (the smallest id of its
+    class) for all items that have a link.
     """
     leaders = members.groupBy("key").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n"))
-    shared = stored(
-        members.join(leaders.filter(F.col("n") > 1).select("key", "leader"), "key"), "shared-buckets"
-    )
-    pairs = shared.filter(F.col("id") > F.col("leader")).select(F.col("leader").alias("a"), F.col("id").alias("b"))
-    tested = stored(pairs.distinct(), "leader-pairs")
-    links = stored(similar(tested), "links")
-    classes = _classes(links)
+    shared = stored(members.join(leaders.filter(F.col("n") > 1).drop("n"), "key"), "shared-buckets")
+    sets = stored(sets_of(shared.select("id").distinct()), "element-sets")
+    first = shared.groupBy(F.col("id").alias("b")).agg(F.min("leader").alias("a")).filter(F.col("a") < F.col("b"))
+    none = shared.select("id", F.col("id").alias("class_id")).limit(0)
+    classes = _linked(none, _similar(first, sets))
     for turn in range(1, LEADER_TURNS + 1):
         rest = _unsettled(shared, classes)
-        sizes = rest.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
-        left = (
-            sizes.agg(F.sum("n").alias("members"), F.sum(F.col("n") * F.col("n")).alias("settled"))
-            .agg(
-                F.sum("members").alias("members"),
-                F.sum((F.col("members") * F.col("members") - F.col("settled")) / 2).alias("pairs"),
-            )
-            .first()
-        )
+        per_class = rest.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("n"))
+        per_key = per_class.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("settled"))
+        left = per_key.agg(
+            F.sum("n").alias("members"), F.sum((F.col("n") * F.col("n") - F.col("settled")) / 2).alias("pairs")
+        ).first()
         if not left["members"]:
             return classes
         if left["pairs"] <= PAIRS_PER_MEMBER * left["members"] or turn == LEADER_TURNS:
-            break
-        more = _new(_led_pairs(rest, turn), tested)
-        found = stored(similar(more), "links")
-        tested, links = tested.unionByName(more), links.unionByName(found)
-        classes = _classes(links)
-    one, other = rest.alias("one"), rest.alias("other")
-    near = (F.col("one.size") * 5 >= F.col("other.size") * 4) & (F.col("other.size") * 5 >= F.col("one.size") * 4)
-    apart = (F.col("one.id") < F.col("other.id")) & (F.col("one.class_id") != F.col("other.class_id"))
-    pairs = one.join(other, (F.col("one.key") == F.col("other.key")) & near & apart)
-    last = _new(pairs.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct(), tested)
-    found = stored(similar(last), "links")
-    return classes if found.isEmpty() else _classes(links.unionByName(found))
+            return _linked(classes, _similar(_pairs_left(rest), sets))
+        classes = _linked(classes, _similar(_led_pairs(rest, turn), sets))
+    return classes
+
 
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs `a`, `b` whose sets are similar."""
+    one = sets.select(F.col("id").alias("a"), F.col("elements").alias("one"))
+    other = sets.select(F.col("id").alias("b"), F.col("elements").alias("other"))
+    common = F.size(F.array_intersect("one", "other"))
+    return (
+        pairs.join(one, "a")
+        .join(other, "b")
+        .filter(common * 9 >= (F.size("one") + F.size("other")) * 4)
+        .select("a", "b")
+    )
 
-def _classes(links: DataFrame) -> DataFrame:
-    nodes = links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id")))
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    return connected_components(nodes, edges).withColumnRenamed("component", "class_id")
+
+def _linked(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after joining those that the links connect."""
+    links = stored(links, "links")
+    ends = links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id"))).distinct()
+    new = ends.join(classes, "id", "left_anti").withColumn("class_id", F.col("id"))
+    known = stored(classes.unionByName(new), "classes")
+    edges = stored(
+        links.join(known.select(F.col("id").alias("a"), F.col("class_id").alias("src")), "a")
+        .join(known.select(F.col("id").alias("b"), F.col("class_id").alias("dst")), "b")
+        .select("src", "dst")
+        .distinct(),
+        "class-links",
+    )
+    nodes = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    joined = connected_components(nodes, edges).withColumnRenamed("id", "class_id")
+    return stored(
+        known.join(joined, "class_id", "left").select("id", F.coalesce("component", "class_id").alias("class_id")),
+        "classes",
+    )
 
 
 def _unsettled(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """Members of the buckets that hold more than one class."""
-    placed = stored(
-        shared.join(classes, "id", "left").select(
-            "key", "id", "size", F.coalesce("class_id", "id").alias("class_id")
-        ),
-        "bucket-classes",
+    placed = shared.join(classes, "id", "left").select(
+        "key", "id", "size", F.coalesce("class_id", "id").alias("class_id")
     )
     mixed = placed.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
     return stored(placed.join(mixed.filter(F.col("low") < F.col("high")).select("key"), "key"), "unsettled")
 
 
+def _near(one: str, other: str):
+    """Whether two sizes allow a similarity of 0.8."""
+    return (F.col(one) * 5 >= F.col(other) * 4) & (F.col(other) * 5 >= F.col(one) * 4)
+
+
 def _led_pairs(rest: DataFrame, turn: int) -> DataFrame:
-    """Every unsettled member with a leader drawn anew from its bucket, if of another class."""
+    """Every unsettled item with one leader of another class, drawn anew from its buckets."""
     drawn = rest.withColumn("draw", F.xxhash64("id", F.lit(turn)))
     first = drawn.groupBy("key").agg(F.min("draw").alias("draw"))
     leaders = drawn.join(first, ["key", "draw"]).select(
-        "key", F.col("id").alias("leader"), F.col("class_id").alias("leader_class")
-    )
-    return (
-        rest.join(leaders, "key")
-        .filter(F.col("class_id") != F.col("leader_class"))
-        .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        .distinct()
+        "key", F.col("id").alias("leader"), F.col("class_id").alias("leader_class"), F.col("size").alias("leader_size")
     )
+    apart = rest.join(leaders, "key").filter((F.col("class_id") != F.col("leader_class")) & _near("size", "leader_size"))
+    chosen = apart.groupBy("id").agg(F.min("leader").alias("leader"))
+    return chosen.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
 
-def _new(pairs: DataFrame, tested: DataFrame) -> DataFrame:
-    return stored(pairs.join(tested, ["a", "b"], "left_anti"), "new-pairs")
+def _pairs_left(rest: DataFrame) -> DataFrame:
+    """All pairs of different classes that share a bucket."""
+    one, other = rest.alias("one"), rest.alias("other")
+    apart = (F.col("one.id") < F.col("other.id")) & (F.col("one.class_id") != F.col("other.class_id"))
+    pairs = one.join(other, (F.col("one.key") == F.col("other.key")) & apart & _near("one.size", "other.size"))
+    return pairs.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
