@@ -2,25 +2,27 @@
 
 Each item is first compared with one leader, the smallest item that shares a bucket
 with it. Members that end up in one class need no further comparison with each
-other, so a million copies cost a million comparisons. Where buckets still hold
-several classes, items are compared with leaders drawn anew while that is cheaper
-than comparing what is left pair by pair; then all remaining pairs of different
-classes are compared, so no link is lost.
+other, so a million copies cost a million comparisons. Items of buckets that still
+hold several classes are gathered into families, connected through such buckets. In
+each family all members outside its largest class are compared with those of other
+classes, block by block and inside the join, so no link is lost and only links leave
+it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.tables import stored
 from storelens.operators.components import connected_components
 
-# New leaders are drawn while the pairs left exceed so many times the members left.
-PAIRS_PER_MEMBER = 4
-LEADER_TURNS = 3
+# Members of a family that a task compares with as many others.
+BLOCK = 512
 
 
 def similar_classes(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -37,32 +39,22 @@ def similar_classes(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame
     first = shared.groupBy(F.col("id").alias("b")).agg(F.min("leader").alias("a")).filter(F.col("a") < F.col("b"))
     none = shared.select("id", F.col("id").alias("class_id")).limit(0)
     classes = _linked(none, _similar(first, sets))
-    for turn in range(1, LEADER_TURNS + 1):
-        rest = _unsettled(shared, classes)
-        per_class = rest.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("n"))
-        per_key = per_class.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("settled"))
-        left = per_key.agg(
-            F.sum("n").alias("members"), F.sum((F.col("n") * F.col("n") - F.col("settled")) / 2).alias("pairs")
-        ).first()
-        if not left["members"]:
-            return classes
-        if left["pairs"] <= PAIRS_PER_MEMBER * left["members"] or turn == LEADER_TURNS:
-            return _linked(classes, _similar(_pairs_left(rest), sets))
-        classes = _linked(classes, _similar(_led_pairs(rest, turn), sets))
-    return classes
+    rest = _unsettled(shared, classes)
+    if rest.isEmpty():
+        return classes
+    return _linked(classes, _links_left(rest, sets))
+
+
+def _alike(one: str, other: str) -> Column:
+    """Whether two sets have a Jaccard similarity of at least 0.8."""
+    return F.size(F.array_intersect(one, other)) * 9 >= (F.size(one) + F.size(other)) * 4
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs `a`, `b` whose sets are similar."""
     one = sets.select(F.col("id").alias("a"), F.col("elements").alias("one"))
     other = sets.select(F.col("id").alias("b"), F.col("elements").alias("other"))
-    common = F.size(F.array_intersect("one", "other"))
-    return (
-        pairs.join(one, "a")
-        .join(other, "b")
-        .filter(common * 9 >= (F.size("one") + F.size("other")) * 4)
-        .select("a", "b")
-    )
+    return pairs.join(one, "a").join(other, "b").filter(_alike("one", "other")).select("a", "b")
 
 
 def _linked(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -95,26 +87,38 @@ def _unsettled(shared: DataFrame, classes: DataFrame) -> DataFrame:
     return stored(placed.join(mixed.filter(F.col("low") < F.col("high")).select("key"), "key"), "unsettled")
 
 
-def _near(one: str, other: str):
-    """Whether two sizes allow a similarity of 0.8."""
-    return (F.col(one) * 5 >= F.col(other) * 4) & (F.col(other) * 5 >= F.col(one) * 4)
-
-
-def _led_pairs(rest: DataFrame, turn: int) -> DataFrame:
-    """Every unsettled item with one leader of another class, drawn anew from its buckets."""
-    drawn = rest.withColumn("draw", F.xxhash64("id", F.lit(turn)))
-    first = drawn.groupBy("key").agg(F.min("draw").alias("draw"))
-    leaders = drawn.join(first, ["key", "draw"]).select(
-        "key", F.col("id").alias("leader"), F.col("class_id").alias("leader_class"), F.col("size").alias("leader_size")
+def _families(rest: DataFrame) -> DataFrame:
+    """Unsettled items with their family, and its largest class."""
+    hubs = rest.groupBy("key").agg(F.min("id").alias("dst"))
+    edges = rest.join(hubs, "key").select(F.col("id").alias("src"), "dst")
+    families = connected_components(rest.select("id"), edges).withColumnRenamed("component", "family")
+    items = stored(rest.select("id", "size", "class_id").distinct().join(families, "id"), "families")
+    per_class = items.groupBy("family", "class_id").agg(F.count(F.lit(1)).alias("n"))
+    mains = per_class.groupBy("family").agg(
+        F.max_by("class_id", F.struct("n", "class_id")).alias("main"),
+        F.sum("n").alias("members"),
+        (F.sum("n") - F.max("n")).alias("others"),
     )
-    apart = rest.join(leaders, "key").filter((F.col("class_id") != F.col("leader_class")) & _near("size", "leader_size"))
-    chosen = apart.groupBy("id").agg(F.min("leader").alias("leader"))
-    return chosen.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-
-
-def _pairs_left(rest: DataFrame) -> DataFrame:
-    """All pairs of different classes that share a bucket."""
-    one, other = rest.alias("one"), rest.alias("other")
-    apart = (F.col("one.id") < F.col("other.id")) & (F.col("one.class_id") != F.col("other.class_id"))
-    pairs = one.join(other, (F.col("one.key") == F.col("other.key")) & apart & _near("one.size", "other.size"))
-    return pairs.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
+    return items.join(mains, "family")
+
+
+def _links_left(rest: DataFrame, sets: DataFrame) -> DataFrame:
+    """Similar pairs of different classes within each family."""
+    items = stored(_families(rest).join(sets, "id"), "family-sets")
+
+    def side(rows: DataFrame, own: str, own_size: str, other: str, other_size: str) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        own_blocks, other_blocks = F.ceil(F.col(own_size) / BLOCK), F.ceil(F.col(other_size) / BLOCK)
+        return rows.withColumn(own, F.pmod(F.xxhash64("id"), own_blocks)).withColumn(
+            other, F.explode(F.sequence(F.lit(0).cast("long"), other_blocks - 1))
+        )
+
+    outside = side(items.filter(F.col("class_id") != F.col("main")), "i", "others", "j", "members").alias("one")
+    everyone = side(items, "j", "members", "i", "others").alias("other")
+    one, other = F.col("one.size"), F.col("other.size")
+    same_block = [F.col(f"one.{x}") == F.col(f"other.{x}") for x in ("family", "i", "j")]
+    # Two members outside the largest class meet twice; the first one's turn counts.
+    once = (F.col("other.class_id") == F.col("other.main")) | (F.col("one.id") < F.col("other.id"))
+    apart = (F.col("one.class_id") != F.col("other.class_id")) & once & (one * 5 >= other * 4) & (other * 5 >= one * 4)
+    condition = reduce(and_, same_block) & F.when(apart, _alike("one.elements", "other.elements")).otherwise(False)
+    return outside.join(everyone, condition).select(F.col("one.id").alias("a"), F.col("other.id").alias("b"))

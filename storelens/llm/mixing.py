@@ -169,7 +169,8 @@ def mix_pieces(
     taken = F.least("piece", F.col("taken_words") - F.col("skip"))
     pieces = (
         pack_blocks(placed, block_words)
-        .join(mix_slots(targets, block_words), ["number", "block"])
+        # The slots grow with the corpus, though they are made from a few rows.
+        .join(mix_slots(targets, block_words).hint("merge"), ["number", "block"])
         .withColumn("taken", taken)
         .filter(F.col("taken") > 0)
         .select("row", "pass", "shard", "from_word", "taken")
