@@ -79,7 +79,7 @@ def remove_duplicates(
     keep="first": one row per non-NULL key, the first when sorted by `order_by`
     (default: every other column in table order), ascending, NULLs first; rows
     with a NULL key are all kept. Implemented as `min(struct(...))` per key: a
-    hash aggregate with map-side partial results, so a key held by a large share
+    aggregate with map-side partial results, so a key held by a large share
     of the rows never lands whole in one task.
     """
     keys = list(keys)

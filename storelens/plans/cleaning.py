@@ -21,6 +21,7 @@ from storelens.operators.quality import (
 )
 from storelens.plans.sqltext import CLEANED_CUSTOMERS
 from storelens.sources import CUSTOMER_COLUMNS, load_store, new_output_folder, store_row_counts, write_snapshot
+from storelens.sources.store import table_path
 
 
 def load_store_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -105,8 +106,12 @@ SELECT * FROM store_customer WHERE customer_id IS NULL
 
 
 def add_album_release_year(spark: SparkSession, path: str) -> DataFrame:
-    """The album table with an empty nullable integer ReleaseYear column."""
-    return add_column(load_store(spark, path).album, "ReleaseYear", T.IntegerType())
+    """The album table with an empty nullable integer ReleaseYear column.
+
+    Fails if the stored table has that column already, so stored years are never lost.
+    """
+    album = spark.read.parquet(table_path(path, "album"))
+    return add_column(album, "ReleaseYear", T.IntegerType())
 
 
 ADD_ALBUM_RELEASE_YEAR_SQL = "SELECT *, CAST(NULL AS INTEGER) AS ReleaseYear FROM album"

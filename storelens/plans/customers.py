@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import amount, full_name, line_amount, mean_2dp, round_ratio
 from storelens.plans.facts import check_measure, cleaned, invoice_line_summary
-from storelens.plans.sqltext import CLEANED_CUSTOMERS, count_mean, money_mean
+from storelens.plans.sqltext import CLEANED_CUSTOMERS, money_mean
 from storelens.sources import Store, load_store
 
 # ---------------------------------------------------------------------------
@@ -76,7 +76,7 @@ def top_track_per_customer(store: Store, name_sep: str = " ") -> DataFrame:
     """Each buying customer's single track with the highest line revenue.
 
     Revenue is summed per (customer, track); the best track per customer is
-    picked with max(struct(revenue, -track_id)), a hash aggregate with map-side
+    picked with max(struct(revenue, -track_id)), an aggregate with map-side
     partial results, so ties go to the smaller track_id and no per-customer sort
     is needed however many tracks one customer bought.
     """
@@ -107,21 +107,6 @@ def top_track_per_customer_job(spark: SparkSession, path: str) -> DataFrame:
     return top_track_per_customer(cleaned(load_store(spark, path)))
 
 
-TOP_TRACK_PER_CUSTOMER_SQL = f"""
-WITH {CLEANED_CUSTOMERS},
-tr AS (SELECT c.customer_id, c.first_name || ' ' || c.last_name AS full_name,
-              il.track_id, t.name AS track_name,
-              sum(il.unit_price * il.quantity) AS total_revenue
-       FROM cleaned c JOIN invoice i ON c.customer_id = i.customer_id
-       JOIN invoice_line il ON i.invoice_id = il.invoice_id
-       JOIN track t ON il.track_id = t.track_id
-       GROUP BY c.customer_id, full_name, il.track_id, t.name),
-rk AS (SELECT *, row_number() OVER (PARTITION BY customer_id
-                                    ORDER BY total_revenue DESC, track_id) AS rn FROM tr)
-SELECT full_name, track_name, CAST(total_revenue AS DECIMAL(38,2)) AS total_revenue
-FROM rk WHERE rn = 1
-"""
-
 # ---------------------------------------------------------------------------
 # purchase_frequency / avg_order_value
 
@@ -293,31 +278,6 @@ def cohort_behavior_line(spark: SparkSession, path: str) -> DataFrame:
     return cohort_behavior(cleaned(load_store(spark, path)), measure="line")
 
 
-def _cohort_behavior_sql(amt: str) -> str:
-    return f"""
-WITH {CLEANED_CUSTOMERS},
-first AS (SELECT c.customer_id, min(CAST(i.invoice_date AS DATE)) AS first_day
-          FROM cleaned c JOIN invoice i ON c.customer_id = i.customer_id GROUP BY 1),
-per AS (SELECT c.customer_id, count(DISTINCT i.invoice_id) AS frequency,
-               sum(il.quantity) AS items, sum({amt}) AS spending
-        FROM cleaned c JOIN invoice i ON c.customer_id = i.customer_id
-        JOIN invoice_line il ON i.invoice_id = il.invoice_id GROUP BY 1),
-typed AS (SELECT CASE WHEN f.first_day >= DATE '2020-10-01' THEN 'New' ELSE 'Long_Term' END
-                   AS customer_type, p.frequency, p.items, p.spending,
-                 {money_mean('p.spending', 'p.frequency')} AS per_purchase
-          FROM per p JOIN first f ON p.customer_id = f.customer_id)
-SELECT customer_type,
-       {count_mean('sum(frequency)', 'count(frequency)')} AS avg_frequency,
-       {count_mean('sum(items)', 'count(items)')} AS avg_basket_size,
-       {money_mean('sum(spending)', 'count(spending)')} AS avg_total_spending,
-       {money_mean('sum(per_purchase)', 'count(per_purchase)')} AS avg_spend_per_purchase
-FROM typed GROUP BY customer_type
-"""
-
-
-COHORT_BEHAVIOR_SQL = _cohort_behavior_sql("i.total")
-COHORT_BEHAVIOR_LINE_SQL = _cohort_behavior_sql("il.unit_price * il.quantity")
-
 # ---------------------------------------------------------------------------
 # customer_revenue_summary / top_customers_by_revenue
 

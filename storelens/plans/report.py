@@ -80,42 +80,3 @@ def store_report(spark: SparkSession, store: Store, out_dir: str) -> DataFrame:
 def store_report_job(spark: SparkSession, path: str) -> DataFrame:
     """The whole analysis run over a store folder, written under the shared folder."""
     return store_report(spark, load_store(spark, path), new_output_folder(spark, "store_report"))
-
-
-def _report_sql() -> str:
-    a, c, cu, r, s = affinity, catalog, customers, retention, sales
-    statements = {
-        "top_tracks_in_market": c.TOP_TRACKS_IN_MARKET_SQL,
-        "customers_by_country": s.CUSTOMERS_BY_COUNTRY_SQL,
-        "customers_by_location": s.CUSTOMERS_BY_LOCATION_SQL,
-        "revenue_by_billing_location": s.REVENUE_BY_BILLING_LOCATION_SQL,
-        "top_customers_per_country": cu.TOP_CUSTOMERS_PER_COUNTRY_SQL,
-        "top_track_per_customer": cu.TOP_TRACK_PER_CUSTOMER_SQL,
-        "purchase_frequency": cu.PURCHASE_FREQUENCY_SQL,
-        "avg_order_value": cu.AVG_ORDER_VALUE_SQL,
-        "orders_by_country": s.ORDERS_BY_COUNTRY_SQL,
-        "monthly_churn": r.MONTHLY_CHURN_SQL,
-        "genre_market_share": c.GENRE_MARKET_SHARE_SQL,
-        "multi_genre_customers": cu.MULTI_GENRE_CUSTOMERS_SQL,
-        "genre_ranking_in_market": c.GENRE_RANKING_IN_MARKET_SQL,
-        "inactive_customers": r.INACTIVE_CUSTOMERS_SQL,
-        "album_recommendations": c.ALBUM_RECOMMENDATIONS_SQL,
-        "top_genre_abroad": c.TOP_GENRE_ABROAD_SQL,
-        "cohort_behavior": cu.COHORT_BEHAVIOR_SQL,
-        "genre_affinity": a.GENRE_AFFINITY_SQL,
-        "artist_affinity": a.ARTIST_AFFINITY_SQL,
-        "album_affinity": a.ALBUM_AFFINITY_SQL,
-        "regional_behavior": s.REGIONAL_BEHAVIOR_SQL,
-        "churn_by_country": r.CHURN_BY_COUNTRY_SQL,
-        "risk_profile": r.RISK_PROFILE_SQL,
-        "lifetime_value": r.LIFETIME_VALUE_SQL,
-        "country_spend_profile": s.COUNTRY_SPEND_PROFILE_SQL,
-        "monthly_sales_trend": s.MONTHLY_SALES_TREND_SQL,
-    }
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS analysis, count(*) AS row_count FROM ({sql})" for name, sql in statements.items()
-    )
-
-
-# Row count of every analysis in the report, from each analysis's own SQL.
-STORE_REPORT_SQL = _report_sql()

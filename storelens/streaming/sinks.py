@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def batch_writer(table: str) -> Callable[[DataFrame, int], None]:
@@ -26,14 +27,16 @@ def batch_writer(table: str) -> Callable[[DataFrame, int], None]:
 
 def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
     """All rows written by `batch_writer`, with their `batch_id`."""
-    with_batch = schema.add("batch_id", "long") if "batch_id" not in schema.fieldNames() else schema
+    with_batch = schema
+    if "batch_id" not in schema.fieldNames():
+        with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
     return spark.read.schema(with_batch).parquet(table)
 
 
 def latest_rows(spark: SparkSession, table: str, schema, keys: Sequence[str]) -> DataFrame:
     """Per key, the row written by the latest batch: the current value of an updated aggregate.
 
-    A hash aggregate of max(struct(batch_id, values)) per key, so no sort per key.
+    The maximum of (batch_id, values) per key, found with map-side partial results.
     """
     keys = list(keys)
     values = [f.name for f in schema.fields if f.name not in keys and f.name != "batch_id"]

@@ -14,6 +14,7 @@ from storelens.operators.quality import (
     null_profile,
     remove_duplicates,
 )
+from storelens.plans import cleaning
 from storelens.sources.store import CUSTOMER_SCHEMA
 
 KV = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
@@ -77,3 +78,10 @@ def test_clean_customer_rows_is_idempotent(spark):
     got = rows_of_spark(once)
     assert got == [(8, " a", "b", "", "y", None, "Not Available", None, "N/A", "", "Not Available", None, None)]
     assert rows_of_spark(clean_customer_rows(once)) == got
+
+
+def test_release_year_is_never_overwritten(spark, tmp_path):
+    album = spark.createDataFrame([(1, "Dawn", 1, 1999)], "album_id long, title string, artist_id long, ReleaseYear int")
+    album.write.parquet(f"{tmp_path}/album.parquet")
+    with pytest.raises(ValueError, match="ReleaseYear"):
+        cleaning.add_album_release_year(spark, str(tmp_path))
