@@ -19,7 +19,7 @@ from storelens.llm.tables import corpus_table
 
 # From this many bytes on: the smallest and largest share of its size that good
 # text compresses to. Shorter texts are mostly the compressor's own header.
-LIMITS = ((0, 0.0, 9.0), (200, 0.35, 1.0), (1000, 0.28, 0.85), (4000, 0.25, 0.8), (16000, 0.22, 0.75))
+LIMITS = ((0, 0.0, 9.0), (200, 0.35, 0.95), (1000, 0.28, 0.74), (4000, 0.25, 0.7), (16000, 0.22, 0.65))
 CHUNK_BYTES = 4096
 # The share of chunks outside their limits from which a document is rejected.
 BAD_CHUNKS = 0.25
