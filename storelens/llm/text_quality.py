@@ -119,14 +119,16 @@ def train_quality_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> PipelineM
             (F.lit(",".join(map(str, x["votes"]))), F.lit(float(chance))) for x, chance in zip(patterns, good)
         )
     )
-    sample = (
+    sample = stored(
         voted.orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
-        .select("doc_id", F.element_at(chances, F.array_join(F.col("votes").cast("array<string>"), ",")).alias("good"))
+        .select("doc_id", F.element_at(chances, F.array_join(F.col("votes").cast("array<string>"), ",")).alias("good")),
+        "quality-sample",
     )
-    texts = with_votes(docs).select("doc_id", _features().alias("features_text"))
+    sampled = docs.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
+    texts = with_votes(sampled).select("doc_id", _features().alias("features_text"))
     labelled = stored(
-        texts.join(F.broadcast(stored(sample, "quality-sample")), "doc_id").select(
+        texts.join(F.broadcast(sample), "doc_id").select(
             "features_text", (F.col("good") > 0.5).cast("double").alias("label"), F.abs(F.col("good") * 2 - 1).alias("sure")
         ),
         "quality-labels",
