@@ -24,6 +24,8 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
 SPACES = r"\x20\x09-\x0D"
+# Longs in a document's sketch, a bitmap of its shingles.
+SKETCH_LONGS = 16
 # Words that a task works on at a time.
 BATCH_WORDS = 1 << 19
 MIXERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15], dtype=np.uint64)
@@ -99,6 +101,14 @@ def bands(registers: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketches(docs: np.ndarray, hashes: np.ndarray, n_docs: int) -> np.ndarray:
+    """One bitmap per document, in which each of its shingles sets a bit."""
+    bitmaps = np.zeros(n_docs * SKETCH_LONGS, dtype=np.uint64)
+    places = docs * SKETCH_LONGS + ((hashes >> np.uint64(6)) % np.uint64(SKETCH_LONGS)).astype(np.int64)
+    np.bitwise_or.at(bitmaps, places, np.uint64(1) << (hashes & np.uint64(63)))
+    return bitmaps.view(np.int64)
+
+
 def _in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of about BATCH_WORDS words, with the words and the number of them per row."""
     for batch in batches:
@@ -123,7 +133,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.bincount(docs, minlength=len(lengths)).astype(np.int64)
         columns = [batch["doc_id"], batch["text_a"], batch["text_b"], pa.array(sizes)]
         keys = _lists(keys.ravel(), np.full(len(lengths), BANDS))
-        yield pa.RecordBatch.from_arrays([*columns, keys], ["doc_id", "text_a", "text_b", "size", "keys"])
+        sketch = _lists(sketches(docs, hashes, len(lengths)), np.full(len(lengths), SKETCH_LONGS))
+        names = ["doc_id", "text_a", "text_b", "size", "keys", "sketch"]
+        yield pa.RecordBatch.from_arrays([*columns, keys, sketch], names)
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +160,7 @@ def document_classes(docs: DataFrame) -> DataFrame:
     signed = stored(
         texts.select(
             "doc_id", F.xxhash64(text).alias("text_a"), F.xxhash64(F.lit(1), text).alias("text_b"), word_hashes(text).alias("words")
-        ).mapInArrow(_signed, "doc_id long, text_a long, text_b long, size long, keys array<long>"),
+        ).mapInArrow(_signed, "doc_id long, text_a long, text_b long, size long, keys array<long>, sketch array<long>"),
         "document-signatures",
     )
     with_words = signed.filter(F.col("size") > 0)
@@ -156,8 +168,11 @@ def document_classes(docs: DataFrame) -> DataFrame:
     firsts = stored(
         with_words.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("first_id")), "distinct-texts"
     )
-    members = with_words.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
-        F.explode("keys").alias("key"), F.col("doc_id").alias("id"), "size"
+    items = stored(
+        with_words.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
+            F.col("doc_id").alias("id"), "size", "keys", "sketch"
+        ),
+        "distinct-documents",
     )
 
     def sets_of(ids: DataFrame) -> DataFrame:
@@ -166,7 +181,7 @@ def document_classes(docs: DataFrame) -> DataFrame:
             _shingle_sets, "id long, elements array<long>"
         )
 
-    classes = similar_classes(members, sets_of)
+    classes = similar_classes(items, sets_of, SKETCH_LONGS)
     named = firsts.join(classes.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "text_a", "text_b", F.coalesce("class_id", "first_id").alias("class_id")
     )

@@ -17,6 +17,8 @@ from storelens.llm.tables import corpus_table, stored
 
 SHINGLE_CHARS = 12
 BANDS, ROWS = 6, 3
+# Longs in a line's sketch, a bitmap of its shingles.
+SKETCH_LONGS = 4
 # At the start of a word the next characters are taken; then the word is passed, or
 # eight characters of it, so that a long one has several shingles. In scripts written
 # without spaces every character is such a start.
@@ -38,7 +40,7 @@ def shingles(line: Column) -> Column:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """One row per distinct line: its hash, its first document, the number and the smallest hashes of its shingles.
+    """One row per distinct line: its hash, its first document, the number, the smallest hashes and a sketch of its shingles.
 
     Different orders of the same hash stand for different hash functions: each
     compares the hashes after flipping other bits of them.
@@ -49,8 +51,11 @@ def _signatures(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "line_a", "line_b", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     hashed = hashed.withColumn("hash", F.xxhash64("shingle"))
     least = [F.min(F.col("hash").bitwiseXOR(F.lit(flip))).alias(f"m{i}") for i, flip in enumerate(flips)]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("hash").bitwiseAND(F.lit(63)).cast("int"))
+    part = F.shiftright("hash", 6).bitwiseAND(F.lit(SKETCH_LONGS - 1))
+    bits = [F.bit_or(F.when(part == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"s{i}") for i in range(SKETCH_LONGS)]
     return hashed.groupBy("line_a", "line_b").agg(
-        F.min("doc_id").alias("first_doc"), F.min("size").alias("size"), *least
+        F.min("doc_id").alias("first_doc"), F.min("size").alias("size"), *least, *bits
     )
 
 
@@ -59,7 +64,13 @@ def line_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     keys = [F.xxhash64(F.lit(band), *(f"m{band * ROWS + row}" for row in range(ROWS))) for band in range(BANDS)]
     distinct = stored(
         _signatures(docs).select(
-            F.monotonically_increasing_id().alias("id"), "line_a", "line_b", "first_doc", "size", F.array(*keys).alias("keys")
+            F.monotonically_increasing_id().alias("id"),
+            "line_a",
+            "line_b",
+            "first_doc",
+            "size",
+            F.array(*keys).alias("keys"),
+            F.array(*(f"s{i}" for i in range(SKETCH_LONGS))).alias("sketch"),
         ),
         "distinct-lines",
     )
@@ -76,8 +87,7 @@ def line_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             .select("id", F.array_distinct(F.transform(shingles(F.col("line")), lambda x: F.xxhash64(x))).alias("elements"))
         )
 
-    members = distinct.select(F.explode("keys").alias("key"), "id", "size")
-    return distinct, similar_classes(members, sets_of)
+    return distinct, similar_classes(distinct, sets_of, SKETCH_LONGS)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -2,18 +2,20 @@
 
 Each item is first compared with one leader, the smallest item that shares a bucket
 with it. Members that end up in one class need no further comparison with each
-other, so a million copies cost a million comparisons. Items of buckets that still
-hold several classes are gathered into families, connected through such buckets. In
-each family all members outside its largest class are compared with those of other
-classes, block by block and inside the join, so no link is lost and only links leave
-it.
+other, so a million copies cost a million comparisons. In each bucket that still
+holds several classes, all members outside its largest class are compared with those
+of other classes, block by block and inside the join.
+
+Items carry a sketch, a small bitmap of their elements. It bounds how far two sets
+differ, so it rules pairs out without losing a link. Only the sets of pairs that it
+leaves are gathered and compared exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,40 +23,55 @@ from pyspark.sql import functions as F
 from storelens.llm.tables import stored
 from storelens.operators.components import connected_components
 
-# Members of a family that a task compares with as many others.
+# Members of a bucket that a task compares with as many others.
 BLOCK = 512
 
 
-def similar_classes(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similar_classes(items: DataFrame, sets_of: Callable[[DataFrame], DataFrame], sketch_longs: int) -> DataFrame:
     """Classes of items linked by a Jaccard similarity of at least 0.8.
 
-    members: `key` (a bucket), `id` (long) and `size`, the number of elements in the
-    item's set. sets_of: given a table of `id`, returns `id` and `elements`, the
-    distinct elements of each. Returns `id` and `class_id` (the smallest id of its
-    class) for all items that have a link.
+    items: `id` (long), `keys` (its buckets), `size` (the number of elements in its
+    set) and `sketch`, an array of `sketch_longs` longs in which every element sets the
+    bit that its hash names. sets_of: given a table of `id`, returns `id` and
+    `elements`, the distinct elements of each. Returns `id` and `class_id` (the
+    smallest id of its class) for all items that have a link.
     """
+    members = items.select(F.explode("keys").alias("key"), "id")
     leaders = members.groupBy("key").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n"))
     shared = stored(members.join(leaders.filter(F.col("n") > 1).drop("n"), "key"), "shared-buckets")
-    sets = stored(sets_of(shared.select("id").distinct()), "element-sets")
+    sketches = items.select("id", "size", "sketch")
     first = shared.groupBy(F.col("id").alias("b")).agg(F.min("leader").alias("a")).filter(F.col("a") < F.col("b"))
+    one, other = (
+        sketches.select(F.col("id").alias(end), F.struct("size", "sketch").alias(name)) for end, name in (("a", "one"), ("b", "other"))
+    )
+    likely = first.join(one, "a").join(other, "b").filter(_maybe_alike("one", "other", sketch_longs)).select("a", "b")
     none = shared.select("id", F.col("id").alias("class_id")).limit(0)
-    classes = _linked(none, _similar(first, sets))
+    classes = _linked(none, _similar(likely, sets_of))
     rest = _unsettled(shared, classes)
     if rest.isEmpty():
         return classes
-    return _linked(classes, _links_left(rest, sets))
+    return _linked(classes, _similar(_pairs_left(rest, sketches, sketch_longs), sets_of))
 
 
-def _alike(one: str, other: str) -> Column:
-    """Whether two sets have a Jaccard similarity of at least 0.8."""
-    return F.size(F.array_intersect(one, other)) * 9 >= (F.size(one) + F.size(other)) * 4
+def _maybe_alike(one: str, other: str, sketch_longs: int) -> Column:
+    """False only if the sets differ in more than a ninth of their sizes' sum, which means a similarity under 0.8."""
+    most = F.col(f"{one}.size") + F.col(f"{other}.size")
+    differing = [
+        F.bit_count(F.col(f"{one}.sketch")[i].bitwiseXOR(F.col(f"{other}.sketch")[i])) for i in range(sketch_longs)
+    ]
+    sizes = F.abs(F.col(f"{one}.size") - F.col(f"{other}.size")) * 9 <= most
+    return F.when(sizes, reduce(add, differing) * 9 <= most).otherwise(False)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs `a`, `b` whose sets are similar."""
+def _similar(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Those of the pairs `a`, `b` whose sets have a Jaccard similarity of at least 0.8."""
+    pairs = stored(pairs.distinct(), "likely-pairs")
+    ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+    sets = stored(sets_of(ids), "element-sets")
     one = sets.select(F.col("id").alias("a"), F.col("elements").alias("one"))
     other = sets.select(F.col("id").alias("b"), F.col("elements").alias("other"))
-    return pairs.join(one, "a").join(other, "b").filter(_alike("one", "other")).select("a", "b")
+    alike = F.size(F.array_intersect("one", "other")) * 9 >= (F.size("one") + F.size("other")) * 4
+    return pairs.join(one, "a").join(other, "b").filter(alike).select("a", "b")
 
 
 def _linked(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -81,30 +98,21 @@ def _linked(classes: DataFrame, links: DataFrame) -> DataFrame:
 def _unsettled(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """Members of the buckets that hold more than one class."""
     placed = shared.join(classes, "id", "left").select(
-        "key", "id", "size", F.coalesce("class_id", "id").alias("class_id")
+        "key", "id", F.coalesce("class_id", "id").alias("class_id")
     )
     mixed = placed.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
     return stored(placed.join(mixed.filter(F.col("low") < F.col("high")).select("key"), "key"), "unsettled")
 
 
-def _families(rest: DataFrame) -> DataFrame:
-    """Unsettled items with their family, and its largest class."""
-    hubs = rest.groupBy("key").agg(F.min("id").alias("dst"))
-    edges = rest.join(hubs, "key").select(F.col("id").alias("src"), "dst")
-    families = connected_components(rest.select("id"), edges).withColumnRenamed("component", "family")
-    items = stored(rest.select("id", "size", "class_id").distinct().join(families, "id"), "families")
-    per_class = items.groupBy("family", "class_id").agg(F.count(F.lit(1)).alias("n"))
-    mains = per_class.groupBy("family").agg(
+def _pairs_left(rest: DataFrame, sketches: DataFrame, sketch_longs: int) -> DataFrame:
+    """Pairs of different classes within each bucket that the sketches don't rule out."""
+    per_class = rest.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("n"))
+    mains = per_class.groupBy("key").agg(
         F.max_by("class_id", F.struct("n", "class_id")).alias("main"),
         F.sum("n").alias("members"),
         (F.sum("n") - F.max("n")).alias("others"),
     )
-    return items.join(mains, "family")
-
-
-def _links_left(rest: DataFrame, sets: DataFrame) -> DataFrame:
-    """Similar pairs of different classes within each family."""
-    items = stored(_families(rest).join(sets, "id"), "family-sets")
+    items = stored(rest.join(mains, "key").join(sketches, "id"), "unsettled-sketches")
 
     def side(rows: DataFrame, own: str, own_size: str, other: str, other_size: str) -> DataFrame:
         """Each row in its own block, once for every block of the other side."""
@@ -115,10 +123,10 @@ def _links_left(rest: DataFrame, sets: DataFrame) -> DataFrame:
 
     outside = side(items.filter(F.col("class_id") != F.col("main")), "i", "others", "j", "members").alias("one")
     everyone = side(items, "j", "members", "i", "others").alias("other")
-    one, other = F.col("one.size"), F.col("other.size")
-    same_block = [F.col(f"one.{x}") == F.col(f"other.{x}") for x in ("family", "i", "j")]
+    same_block = [F.col(f"one.{x}") == F.col(f"other.{x}") for x in ("key", "i", "j")]
     # Two members outside the largest class meet twice; the first one's turn counts.
     once = (F.col("other.class_id") == F.col("other.main")) | (F.col("one.id") < F.col("other.id"))
-    apart = (F.col("one.class_id") != F.col("other.class_id")) & once & (one * 5 >= other * 4) & (other * 5 >= one * 4)
-    condition = reduce(and_, same_block) & F.when(apart, _alike("one.elements", "other.elements")).otherwise(False)
-    return outside.join(everyone, condition).select(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
+    apart = (F.col("one.class_id") != F.col("other.class_id")) & once
+    condition = reduce(and_, same_block) & F.when(apart, _maybe_alike("one", "other", sketch_longs)).otherwise(False)
+    one, other = F.col("one.id"), F.col("other.id")
+    return outside.join(everyone, condition).select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
