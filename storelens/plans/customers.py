@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions import amount, full_name, line_amount, mean_2dp, round_ratio
+from storelens.functions import amount, full_name, line_amount, mean_2dp, percent_of, round_ratio
 from storelens.plans.facts import check_measure, cleaned, invoice_line_summary
 from storelens.plans.sqltext import CLEANED_CUSTOMERS, money_mean
 from storelens.sources import Store, load_store
@@ -349,3 +349,46 @@ GROUP BY 1, 2, 3
 ORDER BY total_revenue DESC NULLS LAST, c.customer_id
 LIMIT 10
 """
+
+# ---------------------------------------------------------------------------
+# customer_spend_deciles
+
+
+def customer_spend_deciles(invoice: DataFrame, groups: int = 10) -> DataFrame:
+    """The revenue that each tenth of the customers brings, highest spenders first.
+
+    Customers are ordered by spend, then id, and cut into groups whose sizes differ by
+    at most one, larger ones first. Their places come from a sort over many tasks: each
+    range of the order is numbered on its own, after the sizes of the ranges before it.
+    """
+    spends = invoice.groupBy("customer_id").agg(amount(F.coalesce(F.sum("total"), F.lit(0))).alias("spend"))
+    order = [F.desc("spend"), F.asc("customer_id")]
+    # Kept, since a range that is computed again might be cut elsewhere.
+    ranges = spends.repartitionByRange(*order).withColumn("range", F.spark_partition_id()).checkpoint()
+    sizes = ranges.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("range")) - F.col("n")
+    sizes = sizes.select("range", before.alias("before"), F.sum("n").over(Window.partitionBy()).alias("all"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
+    placed = ranges.join(sizes, "range").withColumn("place", place)
+    small, larger = F.floor(F.col("all") / groups), F.col("all") % groups
+    in_larger = larger * (small + 1)
+    decile = F.when(F.col("place") < in_larger, F.floor(F.col("place") / (small + 1))).otherwise(
+        larger + F.floor((F.col("place") - in_larger) / F.greatest(small, F.lit(1)))
+    )
+    tenths = placed.groupBy((decile + 1).cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("customer_count"),
+        amount(F.sum("spend")).alias("revenue"),
+        F.min("spend").alias("min_spend"),
+        F.max("spend").alias("max_spend"),
+    )
+    percent = percent_of(F.col("revenue"), F.col("total"), 2, 2).alias("revenue_percent")
+    return (
+        tenths.withColumn("total", F.sum("revenue").over(Window.partitionBy()))
+        .select("decile", "customer_count", "revenue", percent, "min_spend", "max_spend")
+        .orderBy("decile")
+    )
+
+
+def customer_spend_deciles_job(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue by tenth of the customers."""
+    return customer_spend_deciles(load_store(spark, path).invoice)

@@ -7,6 +7,8 @@ lines and drops re-sent copies before writing the accepted ones.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,3 +159,45 @@ WHERE l.invoice_line_id IS NOT NULL AND l.invoice_id IS NOT NULL AND l.track_id
   AND l.invoice_id IN (SELECT invoice_id FROM invoice)
   AND l.track_id IN (SELECT track_id FROM track)
 """
+
+
+def store_quality_report(store: Store) -> DataFrame:
+    """Missing values in every column and repeated keys in every table, one row per check.
+
+    A table's key is its first column. `repeated_key` counts the rows whose key occurs
+    more than once, `conflicting_key` those of them whose key has rows that differ.
+    Copies are counted per distinct row first, so a key with many copies is no burden.
+    """
+    checks = []
+    for name, table in store.tables().items():
+        key = table.columns[0]
+        missing = table.agg(*[F.count_if(F.col(column).isNull()).alias(column) for column in table.columns])
+        found = [
+            F.struct(F.lit(column).alias("column_name"), F.lit("missing").alias("issue"), F.col(column).alias("affected_rows"))
+            for column in table.columns
+        ]
+        checks.append(missing.select(F.lit(name).alias("table_name"), F.inline(F.array(*found))))
+        per_key = (
+            table.filter(F.col(key).isNotNull())
+            .groupBy(*table.columns)
+            .agg(F.count(F.lit(1)).alias("_rows"))
+            .groupBy(key)
+            .agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_versions"))
+        )
+        counts = per_key.agg(
+            *[
+                F.coalesce(F.sum(F.when(F.col(of) > 1, F.col("_rows"))), F.lit(0)).alias(issue)
+                for issue, of in (("repeated_key", "_rows"), ("conflicting_key", "_versions"))
+            ]
+        )
+        found = [
+            F.struct(F.lit(key).alias("column_name"), F.lit(issue).alias("issue"), F.col(issue).alias("affected_rows"))
+            for issue in counts.columns
+        ]
+        checks.append(counts.select(F.lit(name).alias("table_name"), F.inline(F.array(*found))))
+    return reduce(DataFrame.unionByName, checks)
+
+
+def store_quality_report_job(spark: SparkSession, path: str) -> DataFrame:
+    """Missing values and repeated keys in all tables of the store."""
+    return store_quality_report(load_store(spark, path))
