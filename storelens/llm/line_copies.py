@@ -36,32 +36,49 @@ def lines(docs: DataFrame) -> DataFrame:
 
 def shingles(line: Column) -> Column:
     spaced, unspaced = (F.regexp_extract_all(line, F.lit(x), F.lit(1)) for x in (SPACED, UNSPACED))
-    return F.when(line.rlike(UNSPACED_SCRIPTS), unspaced).otherwise(spaced)
+    # These scripts take several bytes a character, so lines of single bytes need no search.
+    wide = F.octet_length(line) > F.char_length(line)
+    return F.when(wide & line.rlike(UNSPACED_SCRIPTS), unspaced).otherwise(spaced)
+
+
+def shingle_hashes(line: Column) -> Column:
+    return F.array_distinct(F.transform(shingles(line), lambda x: F.xxhash64(x)))
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """One row per distinct line: its hash, its first document, the number, the smallest hashes and a sketch of its shingles.
+    """One row per distinct line: its hash, its first document, its bands and a sketch of its shingles.
 
     Different orders of the same hash stand for different hash functions: each
-    compares the hashes after flipping other bits of them.
+    compares the hashes after flipping other bits of them. All of it is computed where
+    the line lies, so that only bands and sketches are shuffled.
     """
     flips = [(i * 0x9E3779B97F4A7C15 + 0x1234567) % 2**64 - 2**63 for i in range(BANDS * ROWS)]
-    hashed = lines(docs).select(
-        "doc_id", "line_a", "line_b", F.array_distinct(shingles(F.col("line"))).alias("shingles")
-    ).select("doc_id", "line_a", "line_b", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    hashed = hashed.withColumn("hash", F.xxhash64("shingle"))
-    least = [F.min(F.col("hash").bitwiseXOR(F.lit(flip))).alias(f"m{i}") for i, flip in enumerate(flips)]
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("hash").bitwiseAND(F.lit(63)).cast("int"))
-    part = F.shiftright("hash", 6).bitwiseAND(F.lit(SKETCH_LONGS - 1))
-    bits = [F.bit_or(F.when(part == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"s{i}") for i in range(SKETCH_LONGS)]
-    return hashed.groupBy("line_a", "line_b").agg(
-        F.min("doc_id").alias("first_doc"), F.min("size").alias("size"), *least, *bits
+    least = [F.array_min(F.transform("hashes", lambda x, flip=flip: x.bitwiseXOR(F.lit(flip)))) for flip in flips]
+    bands = {f"k{i}": F.xxhash64(F.lit(i), *least[i * ROWS : (i + 1) * ROWS]) for i in range(BANDS)}
+
+    def bits(part: int) -> Column:
+        """The bits set by the shingles that fall into one long of the sketch."""
+
+        def with_bit(found: Column, x: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)).cast("int"))
+            here = F.shiftright(x, 6).bitwiseAND(F.lit(SKETCH_LONGS - 1)) == part
+            return F.when(here, found.bitwiseOR(bit)).otherwise(found)
+
+        return F.aggregate("hashes", F.lit(0).cast("long"), with_bit)
+
+    values = {"size": F.size("hashes")} | bands | {f"s{i}": bits(i) for i in range(SKETCH_LONGS)}
+    return (
+        lines(docs)
+        .filter(F.col("line").rlike(r"\S"))
+        .select("doc_id", "line_a", "line_b", shingle_hashes(F.col("line")).alias("hashes"))
+        .select("doc_id", "line_a", "line_b", *(value.alias(name) for name, value in values.items()))
+        .groupBy("line_a", "line_b")
+        .agg(F.min("doc_id").alias("first_doc"), *(F.min(name).alias(name) for name in values))
     )
 
 
 def line_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct lines with their number `id` and first document, and the classes of similar ones."""
-    keys = [F.xxhash64(F.lit(band), *(f"m{band * ROWS + row}" for row in range(ROWS))) for band in range(BANDS)]
     distinct = stored(
         _signatures(docs).select(
             F.monotonically_increasing_id().alias("id"),
@@ -69,7 +86,7 @@ def line_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             "line_b",
             "first_doc",
             "size",
-            F.array(*keys).alias("keys"),
+            F.array(*(f"k{i}" for i in range(BANDS))).alias("keys"),
             F.array(*(f"s{i}" for i in range(SKETCH_LONGS))).alias("sketch"),
         ),
         "distinct-lines",
@@ -84,7 +101,7 @@ def line_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             lines(docs)
             .join(wanted, ["doc_id", "line_a", "line_b"])
             .dropDuplicates(["id"])
-            .select("id", F.array_distinct(F.transform(shingles(F.col("line")), lambda x: F.xxhash64(x))).alias("elements"))
+            .select("id", shingle_hashes(F.col("line")).alias("elements"))
         )
 
     return distinct, similar_classes(distinct, sets_of, SKETCH_LONGS)
