@@ -219,20 +219,28 @@ def stream_genre_sales_by_country(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # invoice line de-duplication
 
+# Copies of a line arrive close together; this leaves ample room for a stopped job.
+COPIES_WITHIN = "7 days"
+
 
 def run_invoice_line_dedup(
     spark: SparkSession, lines: str, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append each invoice line once, by invoice_line_id, to a Parquet table.
 
-    dropDuplicates keeps the ids already seen in the checkpointed state, and the
+    The checkpointed state keeps an id for COPIES_WITHIN after its line arrived, so it
+    grows with the lines of that time and not with the whole feed. The time of arrival
+    counts, not a time in the data, so no line is ever too late to be written. The
     file sink commits each batch's files in its metadata log, so a restart
     neither loses a line nor writes one twice. Readers of the table see only
     committed files.
     """
     feed = _feed(spark, lines, INVOICE_LINE_SCHEMA, files_per_batch)
     query = (
-        feed.dropDuplicates(["invoice_line_id"])
+        feed.withColumn("arrived_at", F.current_timestamp())
+        .withWatermark("arrived_at", COPIES_WITHIN)
+        .dropDuplicatesWithinWatermark(["invoice_line_id"])
+        .drop("arrived_at")
         .writeStream.format("parquet")
         .option("path", f"{out_dir}/table")
         .option("checkpointLocation", f"{out_dir}/checkpoint")

@@ -6,6 +6,7 @@ All names, ids and amounts are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,7 @@ PEOPLE = [
     (4, "Di", "Fox", "France", None, "Lyon"),
     (5, "Ed", "Poe", "France", None, "Lyon"),
 ]
+REPRESENTATIVES = {1: 3, 2: 3, 3: 4}
 INVOICES = [
     (1, 1, "2020-01-10", "4.00"),
     (2, 1, "2020-03-11", "2.00"),
@@ -61,7 +63,7 @@ def golden_store(spark: SparkSession) -> Store:
 
     where = {p[0]: p for p in PEOPLE}
     customers = [
-        (cid, first, last, None, None, city, state, country, None, None, None, None, None)
+        (cid, first, last, None, None, city, state, country, None, None, None, None, REPRESENTATIVES.get(cid))
         for cid, first, last, country, state, city in PEOPLE
     ]
     invoices = [
@@ -73,7 +75,7 @@ def golden_store(spark: SparkSession) -> Store:
         (1, "Intro", 1, 1, 1),
         (2, "Intro", 1, 1, 1),
         (3, "Blue", 2, 1, 2),
-        (4, "Glow", 3, 1, 3),
+        (4, "Glow", 3, 2, 3),
         (5, "Reed", 4, 1, 4),
         (6, "Loose", None, 1, 1),
     ]
@@ -89,3 +91,23 @@ def golden_store(spark: SparkSession) -> Store:
         invoice=frame("invoice", invoices),
         invoice_line=frame("invoice_line", lines),
     )
+
+
+def untidy_store(spark: SparkSession) -> Store:
+    """The same store with what real feeds bring.
+
+    A line that was sent twice; two equal rows of a line without its invoice; an
+    invoice of an unknown customer with no total, no lines and its country in small
+    letters; and an invoice without lines.
+    """
+    store = golden_store(spark)
+    lines = [(12, 8, 4, _d("1.00"), 3), *[(13, 77, 1, _d("1.00"), 1)] * 2]
+    invoices = [
+        (9, 9, _ts("2020-10-05"), None, None, None, "usa", None, None),
+        (10, 4, _ts("2020-11-02"), None, "Lyon", None, "France", None, _d("1.50")),
+    ]
+    return replace(
+        store,
+        invoice=store.invoice.unionByName(spark.createDataFrame(invoices, TABLES["invoice"][1])),
+        invoice_line=store.invoice_line.unionByName(spark.createDataFrame(lines, TABLES["invoice_line"][1])),
+    )
