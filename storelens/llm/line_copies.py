@@ -1,10 +1,10 @@
 """Keeping one line of every group of equal or nearly equal lines, with Spark's functions only.
 
-Every line becomes a set of short character shingles, one from the start of each
-word. Smallest hashes of the shingles form bands; lines that agree in a band are
-compared exactly; links are joined into classes, and the first line of each class in
-the corpus stays. Text is read where it lies: only the candidates' lines are
-shuffled as text.
+Every line becomes a set of short character shingles, one from each position, so that
+a changed word alters few of them. Hashes picked from the set form bands; lines that
+agree in a band are compared exactly; links are joined into classes, and the first
+line of each class in the corpus stays. Text is read where it lies: only the
+candidates' lines are shuffled as text.
 """
 
 from __future__ import annotations
@@ -15,16 +15,12 @@ from pyspark.sql import functions as F
 from storelens.llm.linking import similar_classes
 from storelens.llm.tables import corpus_table, stored
 
-SHINGLE_CHARS = 12
-BANDS, ROWS = 6, 3
+SHINGLE_CHARS = 5
+BANDS, ROWS = 14, 4
 # Longs in a line's sketch, a bitmap of its shingles.
 SKETCH_LONGS = 4
-# At the start of a word the next characters are taken; then the word is passed, or
-# eight characters of it, so that a long one has several shingles. In scripts written
-# without spaces every character is such a start.
-SPACED = rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))\S{{1,8}}\s*"
-UNSPACED = rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))\S\s*"
-UNSPACED_SCRIPTS = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
+# Evenly spaced hashes, at each of which a line's signature takes the next hash of its set.
+POINTS = [i * 2**64 // (BANDS * ROWS) - 2**63 for i in range(BANDS * ROWS)]
 
 
 def lines(docs: DataFrame) -> DataFrame:
@@ -34,43 +30,48 @@ def lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def shingles(line: Column) -> Column:
-    spaced, unspaced = (F.regexp_extract_all(line, F.lit(x), F.lit(1)) for x in (SPACED, UNSPACED))
-    # These scripts take several bytes a character, so lines of single bytes need no search.
-    wide = F.octet_length(line) > F.char_length(line)
-    return F.when(wide & line.rlike(UNSPACED_SCRIPTS), unspaced).otherwise(spaced)
+def shingle_hashes(line: Column) -> Column:
+    """The distinct hashes of a line's shingles in ascending order. A line shorter than a shingle has one, all of it."""
 
+    def hashed(chars: Column) -> Column:
+        starts = F.slice(chars, F.lit(1), F.greatest(F.size(chars) - (SHINGLE_CHARS - 1), F.lit(1)))
+        return F.transform(
+            starts, lambda x, at: F.xxhash64(x, *(F.get(chars, at + step) for step in range(1, SHINGLE_CHARS)))
+        )
 
-def shingle_hashes(line: Column) -> Column:
-    return F.array_distinct(F.transform(shingles(line), lambda x: F.xxhash64(x)))
+    # Within the outer transform the line is split once, not once for every shingle.
+    return F.sort_array(F.array_distinct(F.transform(F.array(F.split(line, "")), hashed)[0]))
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
     """One row per distinct line: its hash, its first document, its bands and a sketch of its shingles.
 
-    Different orders of the same hash stand for different hash functions: each
-    compares the hashes after flipping other bits of them. All of it is computed where
-    the line lies, so that only bands and sketches are shuffled.
+    The next hash from a point on, going round, is equally likely to be any of those in
+    two lines' sets, so they agree in it with the chance of their Jaccard similarity.
+    All of it is computed where the line lies, so that only bands and sketches are
+    shuffled.
     """
-    flips = [(i * 0x9E3779B97F4A7C15 + 0x1234567) % 2**64 - 2**63 for i in range(BANDS * ROWS)]
-    least = [F.array_min(F.transform("hashes", lambda x, flip=flip: x.bitwiseXOR(F.lit(flip)))) for flip in flips]
-    bands = {f"k{i}": F.xxhash64(F.lit(i), *least[i * ROWS : (i + 1) * ROWS]) for i in range(BANDS)}
+    # How many of the hashes lie below each point.
+    below = [F.array_position("marked", F.lit(point)).cast("int") - 1 - i for i, point in enumerate(POINTS)]
+    following = [F.get("hashes", n % F.size("hashes")) for n in below]
+    bands = {f"k{i}": F.xxhash64(F.lit(i), *following[i::BANDS]) for i in range(BANDS)}
+    cuts = [*below[:: len(POINTS) // SKETCH_LONGS], F.size("hashes")]
 
     def bits(part: int) -> Column:
-        """The bits set by the shingles that fall into one long of the sketch."""
+        """The bits set by the shingles whose hashes fall into one range of the sketch."""
 
         def with_bit(found: Column, x: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)).cast("int"))
-            here = F.shiftright(x, 6).bitwiseAND(F.lit(SKETCH_LONGS - 1)) == part
-            return F.when(here, found.bitwiseOR(bit)).otherwise(found)
+            return found.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)).cast("int")))
 
-        return F.aggregate("hashes", F.lit(0).cast("long"), with_bit)
+        own = F.slice("hashes", cuts[part] + 1, cuts[part + 1] - cuts[part])
+        return F.aggregate(own, F.lit(0).cast("long"), with_bit)
 
     values = {"size": F.size("hashes")} | bands | {f"s{i}": bits(i) for i in range(SKETCH_LONGS)}
     return (
         lines(docs)
         .filter(F.col("line").rlike(r"\S"))
         .select("doc_id", "line_a", "line_b", shingle_hashes(F.col("line")).alias("hashes"))
+        .withColumn("marked", F.sort_array(F.concat("hashes", F.array(*map(F.lit, POINTS)))))
         .select("doc_id", "line_a", "line_b", *(value.alias(name) for name, value in values.items()))
         .groupBy("line_a", "line_b")
         .agg(F.min("doc_id").alias("first_doc"), *(F.min(name).alias(name) for name in values))
@@ -137,8 +138,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with one line kept of every group of similar lines.
 
     Reads `doc_id` (unique) and `text`; keeps all columns and rows, and adds
-    `n_removed`. Lines are similar if the Jaccard similarity of their character
-    shingles is at least 0.8, and groups are connected by such links. Lines without
+    `n_removed`. Lines are similar if the Jaccard similarity of their
+    five-character shingles is at least 0.8, and groups are connected by such links. Lines without
     a visible character stay. A document whose every line repeats an earlier one is
     left with an empty text; null texts stay null; an empty table gives no rows.
     """
