@@ -21,7 +21,7 @@ from storelens.llm.tables import corpus_table
 # text compresses to. Shorter texts are mostly the compressor's own header.
 LIMITS = ((0, 0.0, 9.0), (200, 0.35, 0.95), (1000, 0.28, 0.74), (4000, 0.25, 0.7), (16000, 0.22, 0.65))
 CHUNK_BYTES = 4096
-# The share of chunks outside their limits from which a document is rejected.
+# The share of a document in chunks outside their limits from which it is rejected.
 BAD_CHUNKS = 0.25
 LEVEL = 3
 WINDOW = 5
@@ -65,8 +65,9 @@ def judge(text: str, compress) -> tuple:
     repeats = repeated_words(words)
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     ratio = len(compress(data)) / len(data) if data else 0.0
-    chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(outside(CHUNK_BYTES, len(compress(x)) / CHUNK_BYTES) for x in chunks) / max(1, len(chunks))
+    # The last chunk may be shorter, so chunks count by their bytes.
+    chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
+    bad = sum(len(x) for x in chunks if outside(len(x), len(compress(x)) / len(x))) / max(1, len(data))
     kept = not (failed or outside(len(data), ratio) or bad >= BAD_CHUNKS)
     word_chars = len(text) - sum(map(text.count, SPACES))
     symbols = sum(map(text.count, SYMBOLS))
@@ -88,7 +89,7 @@ def compression_rules(docs: DataFrame) -> DataFrame:
     Reads `doc_id` and `text`. Returns one row per input row: `n_words`,
     `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words`, `base_failed`
     (under ten words, or over a fifth of them in repeated five-word windows),
-    `kept`, the whole text's `ratio` and the share of `bad_chunks`. A null or
+    `kept`, the whole text's `ratio` and the share of its bytes in `bad_chunks`. A null or
     empty text has no words and isn't kept. Repeated rows are each judged; an
     empty table gives no rows.
     """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -91,6 +92,16 @@ def test_compression_rejects_repetition_and_noise(spark, odd_documents, no_docum
     assert compression.compression_rules(no_documents).isEmpty()
 
 
+def test_noise_after_the_last_full_chunk_is_judged(spark):
+    # Made up: prose of one chunk, then encoded random bytes that don't fill another.
+    rng = random.Random(6)
+    prose = " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) for _ in range(3000))
+    noise = base64.b64encode(rng.randbytes(3000)).decode()
+    texts = [prose[:4096] + noise, prose[:8096], prose[:4096] + noise[:300]]
+    judged = compression.compression_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.kept for r in judged.collect()} == {0: False, 1: True, 2: True}
+
+
 def test_repeats_are_counted_once():
     words = b"a b c d e f a b c d e f g".split()
     assert compression.repeated_words(words) == 12
