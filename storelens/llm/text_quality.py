@@ -14,8 +14,8 @@ from itertools import chain
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,6 +100,27 @@ def _features() -> Column:
     return F.concat(F.split(shape, f"[{SPACES}]+"), F.filter(pairs, lambda x: x.isNotNull()))
 
 
+def _measures() -> Column:
+    """What shares of word shapes can't tell: few distinct words, repeated five-word windows, odd word lengths."""
+    n, windows = F.col("n_words"), F.greatest(F.col("n_words") - 4, F.lit(0))
+    distinct = F.size(F.array_distinct("words"))
+
+    def hashed(words: Column) -> Column:
+        starts = F.slice(words, F.lit(1), windows)
+        return F.transform(starts, lambda x, at: F.xxhash64(x, *(F.get(words, at + i) for i in range(1, 5))))
+
+    # Within the outer transform the text is split once, not once for every window.
+    repeated = windows - F.size(F.array_distinct(F.transform(F.array("words"), hashed)[0]))
+    length = F.length("text") / F.greatest(n, F.lit(1))
+    marks = [
+        *((n >= 30) & (distinct < most * F.sqrt(n)) for most in (1.5, 3)),
+        *(repeated > share * windows for share in (0.2, 0.5)),
+        *((n >= 10) & (length < least) for least in (2, 3)),
+        *(length > most for most in (12, 25)),
+    ]
+    return array_to_vector(F.array(*(mark.cast("double") for mark in marks)))
+
+
 def train_quality_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel:
     """Fit the scorer on the `rows` documents whose ids hash lowest.
 
@@ -126,17 +147,21 @@ def train_quality_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> PipelineM
         "quality-sample",
     )
     sampled = docs.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
-    texts = with_votes(sampled).select("doc_id", _features().alias("features_text"))
+    texts = with_votes(sampled).select("doc_id", _features().alias("features_text"), _measures().alias("measures"))
     labelled = stored(
         texts.join(F.broadcast(sample), "doc_id").select(
-            "features_text", (F.col("good") > 0.5).cast("double").alias("label"), F.abs(F.col("good") * 2 - 1).alias("sure")
+            "features_text",
+            "measures",
+            (F.col("good") > 0.5).cast("double").alias("label"),
+            F.abs(F.col("good") * 2 - 1).alias("sure"),
         ),
         "quality-labels",
     )
     return Pipeline(
         stages=[
             HashingTF(inputCol="features_text", outputCol="counts", numFeatures=FEATURES),
-            Normalizer(inputCol="counts", outputCol="features"),
+            Normalizer(inputCol="counts", outputCol="shares"),
+            VectorAssembler(inputCols=["shares", "measures"], outputCol="features"),
             LogisticRegression(weightCol="sure", regParam=1e-6, maxIter=100, standardization=False),
         ]
     ).fit(labelled)
@@ -153,7 +178,9 @@ def score_quality(docs: DataFrame) -> DataFrame:
     if words.filter(F.col("n_words") > 0).isEmpty():
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(False).alias("kept"))
     model = train_quality_model(docs)
-    scored = model.transform(words.select("doc_id", "n_words", _features().alias("features_text")))
+    scored = model.transform(
+        words.select("doc_id", "n_words", _features().alias("features_text"), _measures().alias("measures"))
+    )
     score = F.when(F.col("n_words") > 0, F.get(vector_to_array("probability"), F.lit(1))).otherwise(0.0)
     return scored.select("doc_id", score.alias("score"), (score >= LEAST_SCORE).alias("kept"))
 
