@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck
+from comparing import duck
 
 from storelens.plans import approx
 

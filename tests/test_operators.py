@@ -6,7 +6,7 @@ import itertools
 import random
 from collections import Counter
 
-from conftest import rows_of_spark
+from comparing import rows_of_spark
 from pyspark.sql import types as T
 
 from storelens.operators.components import connected_components

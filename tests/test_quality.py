@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import rows_of_spark
+from comparing import rows_of_spark
 from pyspark.sql import types as T
 
 from storelens.operators.quality import (

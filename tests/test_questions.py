@@ -8,7 +8,7 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
-from conftest import assert_same_rows, rows_of_spark
+from comparing import assert_same_rows, rows_of_spark
 from golden import golden_store
 from pyspark.sql import functions as F
 

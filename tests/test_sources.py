@@ -7,7 +7,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 from storelens.plans.cleaning import CLEAN_CUSTOMERS_SQL, clean_customers
 from storelens.plans.integrity import ingest_invoice_lines

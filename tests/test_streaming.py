@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from pyspark.sql import functions as F
 
 from storelens.plans.catalog import GENRE_SALES_BY_COUNTRY_SQL
