@@ -109,7 +109,7 @@ def sketches(docs: np.ndarray, hashes: np.ndarray, n_docs: int) -> np.ndarray:
     return bitmaps.view(np.int64)
 
 
-def _in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of about BATCH_WORDS words, with the words and the number of them per row."""
     for batch in batches:
         ends = batch["words"].offsets.to_numpy()
@@ -121,27 +121,27 @@ def _in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             start = end
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, words, lengths in _in_batches(batches):
+    for batch, words, lengths in in_batches(batches):
         docs, hashes, counts = shingles(words, lengths)
         keys = bands(signatures(docs, hashes, counts, len(lengths)))
         sizes = np.bincount(docs, minlength=len(lengths)).astype(np.int64)
         columns = [batch["doc_id"], batch["text_a"], batch["text_b"], pa.array(sizes)]
-        keys = _lists(keys.ravel(), np.full(len(lengths), BANDS))
-        sketch = _lists(sketches(docs, hashes, len(lengths)), np.full(len(lengths), SKETCH_LONGS))
+        keys = lists(keys.ravel(), np.full(len(lengths), BANDS))
+        sketch = lists(sketches(docs, hashes, len(lengths)), np.full(len(lengths), SKETCH_LONGS))
         names = ["doc_id", "text_a", "text_b", "size", "keys", "sketch"]
         yield pa.RecordBatch.from_arrays([*columns, keys, sketch], names)
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, words, lengths in _in_batches(batches):
+    for batch, words, lengths in in_batches(batches):
         docs, hashes, _ = shingles(words, lengths)
-        found = _lists(hashes.view(np.int64), np.bincount(docs, minlength=len(lengths)))
+        found = lists(hashes.view(np.int64), np.bincount(docs, minlength=len(lengths)))
         yield pa.RecordBatch.from_arrays([batch["id"], found], ["id", "elements"])
 
 

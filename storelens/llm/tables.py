@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.sources.store import new_output_folder, table_path
 
@@ -21,3 +22,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_output_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Rows of a table of ids that may be sent to every task: at most 64 MB of them.
+BROADCAST_IDS = 4_000_000
+
+
+def rows_named(df: DataFrame, ids: DataFrame, column: str | list[str], how: str = "left_semi") -> DataFrame:
+    """The rows of `df` whose `column` (or columns) is among the ids (`how` left_anti: is not).
+
+    `ids` is a stored table of these columns only. Up to BROADCAST_IDS of them go to
+    the tasks that read `df`, so that its texts stay where they lie; more than that
+    are joined by a shuffle.
+    """
+    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return df.join(F.broadcast(ids) if few else ids, column, how)
