@@ -44,10 +44,10 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda x: x != ""), lambda x: F.xxhash64(x))
 
 
-def shingles(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of several documents: document number, hash and count.
+def word_windows(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The document number and hash of every run of five words, repeated ones included.
 
-    A document of fewer than five words has one shingle, all of it.
+    A document of fewer than five words has one run, all of it.
     """
     padded = np.where(lengths > 0, np.maximum(lengths, SHINGLE_WORDS), 0)
     ends = np.cumsum(padded)
@@ -60,6 +60,12 @@ def shingles(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     hashes = np.zeros(len(docs), dtype=np.uint64)
     for step in range(SHINGLE_WORDS):
         hashes = scramble(hashes * MIXERS[2] + spread[starts + step])
+    return docs, hashes
+
+
+def shingles(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of several documents: document number, hash and count."""
+    docs, hashes = word_windows(words, lengths)
     order = np.lexsort((hashes, docs))
     docs, hashes = docs[order], hashes[order]
     first = np.ones(len(docs), dtype=bool)
@@ -102,10 +108,14 @@ def bands(registers: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: np.ndarray, hashes: np.ndarray, n_docs: int) -> np.ndarray:
-    """One bitmap per document, in which each of its shingles sets a bit."""
+    """One bitmap per document, in which each of its shingles flips a bit.
+
+    Two bitmaps differ in at most as many bits as the sets differ in shingles, however
+    long the documents are.
+    """
     bitmaps = np.zeros(n_docs * SKETCH_LONGS, dtype=np.uint64)
     places = docs * SKETCH_LONGS + ((hashes >> np.uint64(6)) % np.uint64(SKETCH_LONGS)).astype(np.int64)
-    np.bitwise_or.at(bitmaps, places, np.uint64(1) << (hashes & np.uint64(63)))
+    np.bitwise_xor.at(bitmaps, places, np.uint64(1) << (hashes & np.uint64(63)))
     return bitmaps.view(np.int64)
 
 

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.document_copies import SKETCH_LONGS, in_batches, lists, scramble, shingles, sketches, word_hashes
+from storelens.llm.document_copies import SKETCH_LONGS, in_batches, lists, scramble, shingles, sketches, word_hashes, word_windows
 from storelens.llm.tables import corpus_table, rows_named, stored
 from storelens.operators.components import connected_components
 
@@ -42,10 +42,14 @@ LEVELS = 3
 BLOCK = 1024
 
 
+def _words(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", word_hashes(F.translate("text", LETTERS, LETTERS.lower())).alias("words"))
+
+
 def _often_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles of several documents that lie together, with the number of these documents."""
+    """Shingles that occur several times in documents that lie together, with their counts."""
     for _, words, lengths in in_batches(batches):
-        found, counts = np.unique(shingles(words, lengths)[1], return_counts=True)
+        found, counts = np.unique(word_windows(words, lengths)[1], return_counts=True)
         often = counts > 2
         yield pa.RecordBatch.from_arrays(
             [pa.array(found[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["shingle", "n"]
@@ -113,12 +117,12 @@ def _within(one: str, other: str, apart: int) -> Column:
     return F.when(near, differing * (200 - apart) <= both).otherwise(False)
 
 
-def _distances(pairs: DataFrame, words: DataFrame) -> DataFrame:
+def _distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs `a`, `b` with `common`, the size of what they share, and `all`, that of their union."""
     pairs = stored(pairs.distinct(), "near-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(
-        rows_named(words, stored(ids, "near-ids"), "doc_id").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"),
+        _words(rows_named(docs, stored(ids, "near-ids"), "doc_id")).mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"),
         "near-shingles",
     )
     one, other = (sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(name)) for end, name in (("a", "one"), ("b", "other")))
@@ -193,28 +197,38 @@ def _from_blocks(members: DataFrame) -> DataFrame:
     return outside.join(everyone, [*together, _may_link("one", "other")]).select(*_ends(F.col("one.doc_id"), F.col("other.doc_id")))
 
 
-def _links(described: DataFrame, words: DataFrame) -> DataFrame:
+def _links(described: DataFrame, docs: DataFrame) -> DataFrame:
     """Links `src`, `dst` that connect the same documents as all links do."""
     members = described.select(F.explode("rarest").alias("region"), "doc_id")
-    pivots = members.groupBy("region").agg(F.min("doc_id").alias("pivot"), F.count(F.lit(1)).alias("n"))
-    regions = stored(members.join(pivots.filter(F.col("n") > 1).drop("n"), "region"), "regions")
+    marks = {"mark_a": F.bit_xor(F.xxhash64("doc_id")), "mark_b": F.bit_xor(F.xxhash64(F.lit(1), "doc_id"))}
+    opened = (
+        members.groupBy("region")
+        .agg(F.min("doc_id").alias("pivot"), F.count(F.lit(1)).alias("n"), *(value.alias(name) for name, value in marks.items()))
+        .filter(F.col("n") > 1)
+        # Regions with the same members are one.
+        .groupBy("pivot", "n", *marks)
+        .agg(F.min("region").alias("region"))
+        .select("region", "pivot")
+    )
+    regions = stored(members.join(stored(opened, "opened-regions"), "region"), "regions")
     bitmaps = described.select("doc_id", "size", "sketch")
     one, other = (bitmaps.select(F.col("doc_id").alias(end), F.struct("size", "sketch").alias(name)) for end, name in (("a", "one"), ("b", "other")))
     pairs = regions.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).filter(F.col("a") < F.col("b")).distinct()
     # Up to twice the distance of a link counts: further out, no window reaches a linked member.
-    distances = _distances(pairs.join(one, "a").join(other, "b").filter(_within("one", "other", 2 * APART)).select("a", "b"), words)
+    distances = _distances(pairs.join(one, "a").join(other, "b").filter(_within("one", "other", 2 * APART)).select("a", "b"), docs)
     links = _linked(distances)
     away = F.when(F.col("pivot") == F.col("doc_id"), 0.0).otherwise(
         F.coalesce(F.least(1 - F.col("common") / F.col("all"), F.lit(2 * APART / 100)), F.lit(2 * APART / 100))
     )
     measured = distances.withColumnsRenamed({"a": "pivot", "b": "doc_id"})
-    regions = regions.join(measured, ["pivot", "doc_id"], "left").select("region", "doc_id", away.alias("away")).join(bitmaps, "doc_id")
+    regions = regions.join(measured, ["pivot", "doc_id"], "left").select("region", "doc_id", away.alias("away"))
     regions = _unsettled(regions, _components(links))
     for level in range(1, LEVELS + 1):
         if regions.isEmpty():
             return links
-        pairs = _from_new_pivots(regions, level) if level < LEVELS else _from_blocks(regions)
-        links = stored(links.unionByName(_linked(_distances(pairs, words))), "links")
+        known = regions.join(bitmaps, "doc_id")
+        pairs = _from_new_pivots(known, level) if level < LEVELS else _from_blocks(known)
+        links = stored(links.unionByName(_linked(_distances(pairs, docs))), "links")
         if level < LEVELS:
             regions = _unsettled(regions.drop("component", "largest", "members", "outside"), _components(links))
     return links
@@ -231,9 +245,8 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     empty and blank texts have none and are alone. Repeated rows of a doc_id are
     answered each; an empty table gives no rows.
     """
-    words = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), word_hashes(F.translate("text", LETTERS, LETTERS.lower())).alias("words")
-    )
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    words = _words(docs)
     columns = "doc_id long, set_a long, set_b long, size long, rarest array<long>, sketch array<long>"
     described = stored(words.mapInArrow(_described(frequent_shingles(words)), columns), "described-documents")
     filled = described.filter(F.col("size") > 0)
@@ -242,7 +255,7 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     # Equal sets are one document from here on.
     repeats = stored(named.filter(F.col("doc_id") != F.col("first_id")).select("doc_id", "set_a", "set_b").distinct(), "repeated-sets")
     distinct = rows_named(filled, repeats, ["doc_id", "set_a", "set_b"], "left_anti")
-    components = _components(_links(distinct, words)).withColumnRenamed("doc_id", "first_id")
+    components = _components(_links(distinct, docs)).withColumnRenamed("doc_id", "first_id")
     alone = described.filter(F.col("size") == 0).select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return (
         named.join(components, "first_id", "left")

@@ -31,8 +31,8 @@ def similar_classes(items: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     """Classes of items linked by a Jaccard similarity of at least 0.8.
 
     items: `id` (long), `keys` (its buckets), `size` (the number of elements in its
-    set) and `sketch`, an array of `sketch_longs` longs in which every element sets the
-    bit that its hash names. sets_of: given a table of `id`, returns `id` and
+    set) and `sketch`, an array of `sketch_longs` longs in which every element sets or flips
+    the bit that its hash names. sets_of: given a table of `id`, returns `id` and
     `elements`, the distinct elements of each. Returns `id` and `class_id` (the
     smallest id of its class) for all items that have a link.
     """
