@@ -40,6 +40,8 @@ APART = 20
 FREQUENT = 200_000
 LEVELS = 3
 BLOCK = 1024
+# Documents of more shingles than this have a second bitmap, two to four bits a shingle.
+LONG = 1000
 
 
 def _words(docs: DataFrame) -> DataFrame:
@@ -66,6 +68,17 @@ def frequent_shingles(words: DataFrame) -> np.ndarray:
     return np.array([row["shingle"] for row in most.collect()][::-1], dtype=np.int64).view(np.uint64)
 
 
+def _wide_sketches(docs: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Bitmaps of long documents, whose lengths are powers of two; empty for others."""
+    longs = np.where(sizes > LONG, 1 << np.ceil(np.log2(np.maximum(sizes, 1) / 32)).astype(np.int64), 0)
+    starts, wide = np.cumsum(longs) - longs, longs[docs] > 0
+    docs, hashes = docs[wide], hashes[wide]
+    bitmaps = np.zeros(longs.sum(), np.uint64)
+    places = starts[docs] + ((hashes >> np.uint64(6)) % longs[docs].astype(np.uint64)).astype(np.int64)
+    np.bitwise_xor.at(bitmaps, places, np.uint64(1) << (hashes & np.uint64(63)))
+    return lists(bitmaps.view(np.int64), longs)
+
+
 def _described(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     by_value = np.argsort(frequent)
     values = np.append(frequent[by_value], np.uint64(0))
@@ -93,8 +106,9 @@ def _described(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
                     pa.array(sizes.astype(np.int64)),
                     lists(rarest[first].view(np.int64), wanted),
                     lists(sketches(docs, hashes, len(lengths)), np.full(len(lengths), SKETCH_LONGS)),
+                    _wide_sketches(docs, hashes, sizes),
                 ],
-                ["doc_id", "set_a", "set_b", "size", "rarest", "sketch"],
+                ["doc_id", "set_a", "set_b", "size", "rarest", "sketch", "wide"],
             )
 
     return run
@@ -117,9 +131,33 @@ def _within(one: str, other: str, apart: int) -> Column:
     return F.when(near, differing * (200 - apart) <= both).otherwise(False)
 
 
-def _distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs `a`, `b` with `common`, the size of what they share, and `all`, that of their union."""
-    pairs = stored(pairs.distinct(), "near-pairs")
+def _folded(bitmap: Column, longs: Column) -> Column:
+    """A bitmap brought to half its length where it is longer than `longs`."""
+    halves = F.zip_with(F.slice(bitmap, F.lit(1), longs), F.slice(bitmap, longs + 1, longs), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(bitmap) > longs, halves).otherwise(bitmap)
+
+
+def _long_within(pairs: DataFrame, described: DataFrame, apart: int) -> DataFrame:
+    """The pairs without those of long documents whose second bitmaps show them to be further apart."""
+    wide = described.filter(F.size("wide") > 0).select("doc_id", F.struct("size", "wide").alias("bits"))
+    one, other = (wide.withColumnsRenamed({"doc_id": end, "bits": name}) for end, name in (("a", "one"), ("b", "other")))
+    longs = F.least(F.size("one.wide"), F.size("other.wide"))
+    differing = F.aggregate(
+        F.zip_with(_folded(F.col("one.wide"), longs), _folded(F.col("other.wide"), longs), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0),
+        lambda total, x: total + x,
+    )
+    near = differing * (200 - apart) <= (F.col("one.size") + F.col("other.size")) * apart
+    both_long = F.col("one").isNotNull() & F.col("other").isNotNull()
+    return pairs.join(one, "a", "left").join(other, "b", "left").filter(F.when(both_long, near).otherwise(True)).select("a", "b")
+
+
+def _distances(pairs: DataFrame, docs: DataFrame, described: DataFrame, apart: int = APART) -> DataFrame:
+    """The pairs `a`, `b` with `common`, the size of what they share, and `all`, that of their union.
+
+    Pairs that bitmaps show to be further apart than so many percent are left out.
+    """
+    pairs = stored(_long_within(pairs.distinct(), described, apart), "near-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(
         _words(rows_named(docs, stored(ids, "near-ids"), "doc_id")).mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"),
@@ -215,7 +253,7 @@ def _links(described: DataFrame, docs: DataFrame) -> DataFrame:
     one, other = (bitmaps.select(F.col("doc_id").alias(end), F.struct("size", "sketch").alias(name)) for end, name in (("a", "one"), ("b", "other")))
     pairs = regions.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).filter(F.col("a") < F.col("b")).distinct()
     # Up to twice the distance of a link counts: further out, no window reaches a linked member.
-    distances = _distances(pairs.join(one, "a").join(other, "b").filter(_within("one", "other", 2 * APART)).select("a", "b"), docs)
+    distances = _distances(pairs.join(one, "a").join(other, "b").filter(_within("one", "other", 2 * APART)).select("a", "b"), docs, described, 2 * APART)
     links = _linked(distances)
     away = F.when(F.col("pivot") == F.col("doc_id"), 0.0).otherwise(
         F.coalesce(F.least(1 - F.col("common") / F.col("all"), F.lit(2 * APART / 100)), F.lit(2 * APART / 100))
@@ -228,7 +266,7 @@ def _links(described: DataFrame, docs: DataFrame) -> DataFrame:
             return links
         known = regions.join(bitmaps, "doc_id")
         pairs = _from_new_pivots(known, level) if level < LEVELS else _from_blocks(known)
-        links = stored(links.unionByName(_linked(_distances(pairs, docs))), "links")
+        links = stored(links.unionByName(_linked(_distances(pairs, docs, described))), "links")
         if level < LEVELS:
             regions = _unsettled(regions.drop("component", "largest", "members", "outside"), _components(links))
     return links
@@ -247,7 +285,7 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     words = _words(docs)
-    columns = "doc_id long, set_a long, set_b long, size long, rarest array<long>, sketch array<long>"
+    columns = "doc_id long, set_a long, set_b long, size long, rarest array<long>, sketch array<long>, wide array<long>"
     described = stored(words.mapInArrow(_described(frequent_shingles(words)), columns), "described-documents")
     filled = described.filter(F.col("size") > 0)
     firsts = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))

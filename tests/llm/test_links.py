@@ -37,9 +37,9 @@ def test_links_match_all_pairs(spark, monkeypatch):
     words = [f"w{i}" for i in range(4000)]
     texts = []
     # Near copies at all distances, so that regions hold several components and boundary members.
-    for size in (30, 120, 400):
+    for size in (30, 120, 400, 1500):
         base = rng.choices(words, k=size)
-        for _ in range(60):
+        for _ in range(50):
             copy = list(base)
             for _ in range(rng.randrange(0, max(2, size // 20))):
                 copy[rng.randrange(size)] = rng.choice(words)
