@@ -10,9 +10,9 @@ their distances to any pivot.
 * Windows. Every member's distance to its pivot is measured. Members within 0.2 are
   linked to it, and are in one component from then on. A member further out is compared
   only with those whose distance to the pivot lies in its window.
-* Recursion. A region that still holds several components is joined again from a new
-  pivot outside its largest component. What LEVELS pivots leave is compared directly,
-  inside the window, block by block.
+* Recursion. Members of a small region that lie in different components are compared
+  directly, inside the window. A large region is joined again from a new pivot outside
+  its largest component, and what LEVELS pivots leave of it is compared block by block.
 
 Bitmaps of the shingles bound distances from below and rule most pairs out before any
 shingles are fetched. No link is lost at any step.
@@ -40,8 +40,11 @@ APART = 20
 FREQUENT = 200_000
 LEVELS = 3
 BLOCK = 1024
-# Documents of more shingles than this have a second bitmap, two to four bits a shingle.
+# Distances to pivots are measured up to so many percent; from there on, all count as this.
+MEASURED = 30
+# Documents of more shingles than this have a second bitmap, one to two bits a shingle.
 LONG = 1000
+BITMAPS = ("size", "sketch", "wide")
 
 
 def _words(docs: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def frequent_shingles(words: DataFrame) -> np.ndarray:
 
 def _wide_sketches(docs: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """Bitmaps of long documents, whose lengths are powers of two; empty for others."""
-    longs = np.where(sizes > LONG, 1 << np.ceil(np.log2(np.maximum(sizes, 1) / 32)).astype(np.int64), 0)
+    longs = np.where(sizes > LONG, 1 << np.ceil(np.log2(np.maximum(sizes, 1) / 64)).astype(np.int64), 0)
     starts, wide = np.cumsum(longs) - longs, longs[docs] > 0
     docs, hashes = docs[wide], hashes[wide]
     bitmaps = np.zeros(longs.sum(), np.uint64)
@@ -121,43 +124,33 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], found], ["doc_id", "shingles"])
 
 
-def _within(one: str, other: str, apart: int) -> Column:
-    """False only if two sets are further apart than so many percent, judged by their sizes and bitmaps."""
-    both = (F.col(f"{one}.size") + F.col(f"{other}.size")) * apart
-    differing = reduce(
-        add, (F.bit_count(F.col(f"{one}.sketch")[i].bitwiseXOR(F.col(f"{other}.sketch")[i])) for i in range(SKETCH_LONGS))
-    )
-    near = F.abs(F.col(f"{one}.size") - F.col(f"{other}.size")) * (200 - apart) <= both
-    return F.when(near, differing * (200 - apart) <= both).otherwise(False)
-
-
 def _folded(bitmap: Column, longs: Column) -> Column:
     """A bitmap brought to half its length where it is longer than `longs`."""
     halves = F.zip_with(F.slice(bitmap, F.lit(1), longs), F.slice(bitmap, longs + 1, longs), lambda x, y: x.bitwiseXOR(y))
     return F.when(F.size(bitmap) > longs, halves).otherwise(bitmap)
 
 
-def _long_within(pairs: DataFrame, described: DataFrame, apart: int) -> DataFrame:
-    """The pairs without those of long documents whose second bitmaps show them to be further apart."""
-    wide = described.filter(F.size("wide") > 0).select("doc_id", F.struct("size", "wide").alias("bits"))
-    one, other = (wide.withColumnsRenamed({"doc_id": end, "bits": name}) for end, name in (("a", "one"), ("b", "other")))
-    longs = F.least(F.size("one.wide"), F.size("other.wide"))
-    differing = F.aggregate(
-        F.zip_with(_folded(F.col("one.wide"), longs), _folded(F.col("other.wide"), longs), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+def _within(one: str, other: str, apart: int) -> Column:
+    """False only if two sets are further apart than so many percent, judged by their sizes and bitmaps."""
+    both = (F.col(f"{one}.size") + F.col(f"{other}.size")) * apart
+    differing = reduce(
+        add, (F.bit_count(F.col(f"{one}.sketch")[i].bitwiseXOR(F.col(f"{other}.sketch")[i])) for i in range(SKETCH_LONGS))
+    )
+    longs = F.least(F.size(f"{one}.wide"), F.size(f"{other}.wide"))
+    wide = F.aggregate(
+        F.zip_with(_folded(F.col(f"{one}.wide"), longs), _folded(F.col(f"{other}.wide"), longs), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
         F.lit(0),
         lambda total, x: total + x,
     )
-    near = differing * (200 - apart) <= (F.col("one.size") + F.col("other.size")) * apart
-    both_long = F.col("one").isNotNull() & F.col("other").isNotNull()
-    return pairs.join(one, "a", "left").join(other, "b", "left").filter(F.when(both_long, near).otherwise(True)).select("a", "b")
-
+    near = F.abs(F.col(f"{one}.size") - F.col(f"{other}.size")) * (200 - apart) <= both
+    for bits in (differing, wide):
+        near = F.when(near, bits * (200 - apart) <= both).otherwise(False)
+    return near
 
-def _distances(pairs: DataFrame, docs: DataFrame, described: DataFrame, apart: int = APART) -> DataFrame:
-    """The pairs `a`, `b` with `common`, the size of what they share, and `all`, that of their union.
 
-    Pairs that bitmaps show to be further apart than so many percent are left out.
-    """
-    pairs = stored(_long_within(pairs.distinct(), described, apart), "near-pairs")
+def _distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs `a`, `b` with `common`, the size of what they share, and `all`, that of their union."""
+    pairs = stored(pairs.distinct(), "near-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(
         _words(rows_named(docs, stored(ids, "near-ids"), "doc_id")).mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"),
@@ -212,9 +205,9 @@ def _ends(one: Column, other: Column) -> list[Column]:
 def _from_new_pivots(members: DataFrame, level: int) -> DataFrame:
     """Pairs of each region's new pivot and the members that it may be linked with."""
     outside = members.filter(F.col("component") != F.col("largest"))
-    chosen = F.struct(F.xxhash64(F.lit(level), "doc_id"), "doc_id", "component", "away", "size", "sketch")
+    chosen = F.struct(F.xxhash64(F.lit(level), "doc_id"), "doc_id", "component", "away", *BITMAPS)
     pivots = outside.groupBy("region").agg(F.min(chosen).alias("pivot"))
-    return members.withColumn("own", F.struct("doc_id", "component", "away", "size", "sketch")).join(pivots, "region").filter(
+    return members.withColumn("own", F.struct("doc_id", "component", "away", *BITMAPS)).join(pivots, "region").filter(
         _may_link("pivot", "own")
     ).select(*_ends(F.col("pivot.doc_id"), F.col("doc_id")))
 
@@ -248,27 +241,31 @@ def _links(described: DataFrame, docs: DataFrame) -> DataFrame:
         .agg(F.min("region").alias("region"))
         .select("region", "pivot")
     )
-    regions = stored(members.join(stored(opened, "opened-regions"), "region"), "regions")
-    bitmaps = described.select("doc_id", "size", "sketch")
-    one, other = (bitmaps.select(F.col("doc_id").alias(end), F.struct("size", "sketch").alias(name)) for end, name in (("a", "one"), ("b", "other")))
+    regions = stored(rows_named(members, stored(opened, "opened-regions"), "region", "inner"), "regions")
+    bitmaps = described.select("doc_id", *BITMAPS)
+    one, other = (bitmaps.select(F.col("doc_id").alias(end), F.struct(*BITMAPS).alias(name)) for end, name in (("a", "one"), ("b", "other")))
     pairs = regions.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).filter(F.col("a") < F.col("b")).distinct()
-    # Up to twice the distance of a link counts: further out, no window reaches a linked member.
-    distances = _distances(pairs.join(one, "a").join(other, "b").filter(_within("one", "other", 2 * APART)).select("a", "b"), docs, described, 2 * APART)
+    distances = _distances(pairs.join(one, "a").join(other, "b").filter(_within("one", "other", MEASURED)).select("a", "b"), docs)
     links = _linked(distances)
     away = F.when(F.col("pivot") == F.col("doc_id"), 0.0).otherwise(
-        F.coalesce(F.least(1 - F.col("common") / F.col("all"), F.lit(2 * APART / 100)), F.lit(2 * APART / 100))
+        F.coalesce(F.least(1 - F.col("common") / F.col("all"), F.lit(MEASURED / 100)), F.lit(MEASURED / 100))
     )
     measured = distances.withColumnsRenamed({"a": "pivot", "b": "doc_id"})
     regions = regions.join(measured, ["pivot", "doc_id"], "left").select("region", "doc_id", away.alias("away"))
     regions = _unsettled(regions, _components(links))
     for level in range(1, LEVELS + 1):
         if regions.isEmpty():
-            return links
+            break
         known = regions.join(bitmaps, "doc_id")
-        pairs = _from_new_pivots(known, level) if level < LEVELS else _from_blocks(known)
-        links = stored(links.unionByName(_linked(_distances(pairs, docs, described))), "links")
-        if level < LEVELS:
-            regions = _unsettled(regions.drop("component", "largest", "members", "outside"), _components(links))
+        if level == LEVELS:
+            pairs = _from_blocks(known)
+        else:
+            pairs = _from_blocks(known.filter(F.col("members") <= BLOCK)).unionByName(
+                _from_new_pivots(known.filter(F.col("members") > BLOCK), level)
+            )
+        links = stored(links.unionByName(_linked(_distances(pairs, docs))), "links")
+        regions = regions.filter(F.col("members") > BLOCK).drop("component", "largest", "members", "outside")
+        regions = _unsettled(regions, _components(links))
     return links
 
 

@@ -31,7 +31,7 @@ BROADCAST_IDS = 4_000_000
 def rows_named(df: DataFrame, ids: DataFrame, column: str | list[str], how: str = "left_semi") -> DataFrame:
     """The rows of `df` whose `column` (or columns) is among the ids (`how` left_anti: is not).
 
-    `ids` is a stored table of these columns only. Up to BROADCAST_IDS of them go to
+    `ids` is a stored table of these columns and, for an inner join, of a few more numbers. Up to BROADCAST_IDS of them go to
     the tasks that read `df`, so that its texts stay where they lie; more than that
     are joined by a shuffle.
     """
