@@ -196,8 +196,8 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame, Da
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     words = stored(
         texts.mapInArrow(_count_words, "lang string, key long, mark long, word string, n long")
-        .groupBy("lang", "key", "mark")
-        .agg(F.min("word").alias("word"), F.sum("n").alias("n")),
+        .groupBy("lang", "key", "mark", "word")
+        .agg(F.sum("n").alias("n")),
         "word-counts",
     )
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
