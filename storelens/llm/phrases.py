@@ -33,12 +33,12 @@ NO_LANGUAGE = "und"
 ENDS = b".,;:!?\n\x0b\x0c\r"
 FORMS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + ENDS, b"abcdefghijklmnopqrstuvwxyz " + b"." * len(ENDS))
 # Bytes of text that a task works on at a time.
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 22
 # Bits of a bitmap of frequent words or pairs: 8 MB.
 BITS = 1 << 26
 BITS_PER_ROW = 1 << 15
 # Suffixes that one task sorts.
-SUFFIXES = 1 << 21
+SUFFIXES = 1 << 19
 WORDS = [f"w{i}" for i in range(LONGEST)]
 
 
