@@ -231,19 +231,18 @@ def _from_blocks(members: DataFrame) -> DataFrame:
 def _links(described: DataFrame, docs: DataFrame) -> DataFrame:
     """Links `src`, `dst` that connect the same documents as all links do."""
     members = described.select(F.explode("rarest").alias("region"), "doc_id")
-    ends = members.groupBy("region").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    opened = stored(ends.filter(F.col("pivot") < F.col("last")).drop("last"), "opened-regions")
-    shared = stored(rows_named(members, opened, "region", "inner"), "region-members")
+    held = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
+    shared = stored(rows_named(members, stored(held.filter(F.col("n") > 1).select("region"), "opened-regions"), "region"), "region-members")
     # Regions with the same members are one.
     marks = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("doc_id")), F.bit_xor(F.xxhash64(F.lit(1), "doc_id"))]
     different = (
-        shared.groupBy("region", "pivot")
-        .agg(F.struct(*(mark.alias(f"m{i}") for i, mark in enumerate(marks))).alias("marks"))
+        shared.groupBy("region")
+        .agg(F.min("doc_id").alias("pivot"), F.struct(*(mark.alias(f"m{i}") for i, mark in enumerate(marks))).alias("marks"))
         .groupBy("pivot", "marks")
         .agg(F.min("region").alias("region"))
-        .select("region")
+        .select("region", "pivot")
     )
-    regions = stored(shared.join(different, "region", "left_semi"), "regions")
+    regions = stored(shared.join(different, "region"), "regions")
     bitmaps = described.select("doc_id", *BITMAPS)
     one, other = (bitmaps.select(F.col("doc_id").alias(end), F.struct(*BITMAPS).alias(name)) for end, name in (("a", "one"), ("b", "other")))
     pairs = regions.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).filter(F.col("a") < F.col("b")).distinct()
