@@ -93,7 +93,8 @@ def best_paths(turns: DataFrame, branches: int = 1) -> DataFrame:
         further = path.join(up, ["conv_id", "node"]).select(
             "conv_id", "branch", F.col("up").alias("node"), (F.col("back") + (1 << step)).alias("back")
         )
-        path = path.unionByName(further)
+        # Stored, or its plan would double at every level.
+        path = stored(path.unionByName(further), "reply-paths")
     return path
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.linking import similar_classes
-from storelens.llm.tables import corpus_table, stored
+from storelens.llm.tables import corpus_table, rows_named, stored
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 6
@@ -179,14 +179,14 @@ def document_classes(docs: DataFrame) -> DataFrame:
         with_words.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("first_id")), "distinct-texts"
     )
     items = stored(
-        with_words.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
+        rows_named(with_words, firsts.select(F.col("first_id").alias("doc_id")), "doc_id").select(
             F.col("doc_id").alias("id"), "size", "keys", "sketch"
         ),
         "distinct-documents",
     )
 
     def sets_of(ids: DataFrame) -> DataFrame:
-        wanted = texts.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+        wanted = rows_named(texts, ids.withColumnRenamed("id", "doc_id"), "doc_id")
         return wanted.select(F.col("doc_id").alias("id"), word_hashes(F.col("text")).alias("words")).mapInArrow(
             _shingle_sets, "id long, elements array<long>"
         )

@@ -32,7 +32,7 @@ def similar_classes(items: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
 
     items: `id` (long), `keys` (its buckets), `size` (the number of elements in its
     set) and `sketch`, an array of `sketch_longs` longs in which every element sets or flips
-    the bit that its hash names. sets_of: given a table of `id`, returns `id` and
+    the bit that its hash names. sets_of: given a stored table of `id`, returns `id` and
     `elements`, the distinct elements of each. Returns `id` and `class_id` (the
     smallest id of its class) for all items that have a link.
     """
@@ -66,7 +66,7 @@ def _maybe_alike(one: str, other: str, sketch_longs: int) -> Column:
 def _similar(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Those of the pairs `a`, `b` whose sets have a Jaccard similarity of at least 0.8."""
     pairs = stored(pairs.distinct(), "likely-pairs")
-    ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "likely-ids")
     sets = stored(sets_of(ids), "element-sets")
     one = sets.select(F.col("id").alias("a"), F.col("elements").alias("one"))
     other = sets.select(F.col("id").alias("b"), F.col("elements").alias("other"))
