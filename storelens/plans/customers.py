@@ -56,18 +56,6 @@ def top_customers_per_country_job(spark: SparkSession, path: str) -> DataFrame:
     return top_customers_per_country(cleaned(load_store(spark, path)))
 
 
-TOP_CUSTOMERS_PER_COUNTRY_SQL = f"""
-WITH {CLEANED_CUSTOMERS},
-r AS (SELECT customer_id, billing_country, sum(total) AS total_revenue,
-             dense_rank() OVER (PARTITION BY billing_country
-                                ORDER BY sum(total) DESC NULLS LAST) AS rnk
-      FROM invoice GROUP BY customer_id, billing_country)
-SELECT c.first_name || c.last_name AS full_name, r.billing_country AS country,
-       CAST(r.total_revenue AS DECIMAL(38,2)) AS total_revenue
-FROM r JOIN cleaned c ON r.customer_id = c.customer_id
-WHERE r.rnk <= 5
-"""
-
 # ---------------------------------------------------------------------------
 # top_track_per_customer
 

@@ -3,17 +3,13 @@
 One consistent read of the seven tables feeds everything. The cleaned customer
 table is written (and read back) before any analysis runs, so every analysis
 sees the same cleaned rows, and each analysis result becomes its own Parquet
-table. Every run writes a folder of its own and is listed in `<out>/finished` once
-all its tables are complete. Readers take the newest listed run, so a rerun
-replaces the whole set of results at once, and a run that fails leaves the earlier
-set in place. Folders of older runs are left to the storage's retention rules.
+table. A rerun replaces the whole set of results at once (see
+`storelens.sources.runs`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +17,8 @@ from pyspark.sql import functions as F
 
 from storelens.plans import affinity, catalog, customers, retention, sales
 from storelens.plans.cleaning import clean_customers
-from storelens.sources import Store, load_store, shared_folder
+from storelens.sources import Store, load_store
+from storelens.sources.runs import finish_run, new_run, output_of_store, read_newest
 
 REPORT_INACTIVE_AS_OF = dt.date(2021, 1, 1)
 
@@ -60,9 +57,7 @@ def report_analyses(store: Store) -> dict[str, Callable[[], DataFrame]]:
 
 def report_table(spark: SparkSession, out_dir: str, analysis: str) -> DataFrame:
     """One analysis result of the newest complete run under `out_dir`."""
-    finished = spark.read.parquet(f"{out_dir}/finished")
-    newest = finished.orderBy(F.desc("finished_at"), "run").first()["run"]
-    return spark.read.parquet(f"{out_dir}/{newest}/results/{analysis}")
+    return read_newest(spark, out_dir, f"results/{analysis}")
 
 
 def store_report(spark: SparkSession, store: Store, out_dir: str) -> DataFrame:
@@ -71,14 +66,13 @@ def store_report(spark: SparkSession, store: Store, out_dir: str) -> DataFrame:
     The row counts are read from the written tables, so they describe exactly
     what was stored.
     """
-    run = f"run-{uuid.uuid4().hex[:12]}"
-    analyses = report_analyses(store.with_customer(clean_customers(store.customer, f"{out_dir}/{run}/cleaning")))
+    run = new_run(out_dir)
+    analyses = report_analyses(store.with_customer(clean_customers(store.customer, f"{run}/cleaning")))
     for name, build in analyses.items():
-        build().write.parquet(f"{out_dir}/{run}/results/{name}")
-    listed = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished_at"))
-    listed.write.mode("append").parquet(f"{out_dir}/finished")
+        build().write.parquet(f"{run}/results/{name}")
+    finish_run(spark, out_dir, run)
     counts = [
-        spark.read.parquet(f"{out_dir}/{run}/results/{name}")
+        spark.read.parquet(f"{run}/results/{name}")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("analysis"), "row_count")
         for name in analyses
@@ -91,5 +85,4 @@ def store_report(spark: SparkSession, store: Store, out_dir: str) -> DataFrame:
 
 def store_report_job(spark: SparkSession, path: str) -> DataFrame:
     """The whole analysis run over a store folder; each store has one report under the shared folder."""
-    store_key = hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:12]
-    return store_report(spark, load_store(spark, path), f"{shared_folder(spark)}/store_report-{store_key}")
+    return store_report(spark, load_store(spark, path), output_of_store(spark, "store_report", path))
