@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.linking import similar_classes
+from storelens.llm.linking import similar_classes, with_similar_sets
 from storelens.llm.tables import corpus_table, rows_named, stored
 
 SHINGLE_WORDS = 5
@@ -191,7 +191,7 @@ def document_classes(docs: DataFrame) -> DataFrame:
             _shingle_sets, "id long, elements array<long>"
         )
 
-    classes = similar_classes(items, sets_of, SKETCH_LONGS)
+    classes = similar_classes(items, lambda pairs: with_similar_sets(pairs, sets_of), SKETCH_LONGS)
     named = firsts.join(classes.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "text_a", "text_b", F.coalesce("class_id", "first_id").alias("class_id")
     )
@@ -201,9 +201,17 @@ def document_classes(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents with one kept of each class, the one with the smallest doc_id."""
-    kept = document_classes(docs).filter(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents with one kept of each class, the one with the smallest doc_id.
+
+    Of rows that repeat a doc_id, one stays.
+    """
+    classes = stored(document_classes(docs), "document-classes")
+    dropped = stored(classes.filter(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct(), "dropped-documents")
+    repeated = stored(classes.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-documents")
+    kept = rows_named(docs, dropped, "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return kept
+    return rows_named(kept, repeated, "doc_id", "left_anti").unionByName(rows_named(kept, repeated, "doc_id").dropDuplicates(["doc_id"]))
 
 
 def classes_of_documents(spark: SparkSession, folder: str) -> DataFrame:

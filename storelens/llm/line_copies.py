@@ -1,115 +1,131 @@
-"""Keeping one line of every group of equal or nearly equal lines, with Spark's functions only.
+"""Keeping one line of every group of equal or nearly equal lines.
 
-Every line becomes a set of short character shingles, one from each position, so that
-a changed word alters few of them. Hashes picked from the set form bands; lines that
-agree in a band are compared exactly; links are joined into classes, and the first
-line of each class in the corpus stays. Text is read where it lies: only the
-candidates' lines are shuffled as text.
+Every line becomes the set of its runs of five characters, so that a changed word alters
+few of them. MinHash signatures of these sets form bands; lines that agree in a band are
+compared exactly, text against text; links are joined into classes, and the first line
+of each class in the corpus stays. Only the text of candidates leaves the place where
+it lies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.llm.document_copies import MIXERS, lists, scramble, word_windows
 from storelens.llm.linking import similar_classes
-from storelens.llm.tables import corpus_table, stored
+from storelens.llm.tables import BROADCAST_IDS, corpus_table, rows_named, stored
 
-SHINGLE_CHARS = 5
-BANDS, ROWS = 14, 4
+BANDS, ROWS = 10, 4
 # Longs in a line's sketch, a bitmap of its shingles.
-SKETCH_LONGS = 4
-# Evenly spaced hashes, at each of which a line's signature takes the next hash of its set.
-POINTS = [i * 2**64 // (BANDS * ROWS) - 2**63 for i in range(BANDS * ROWS)]
+SKETCH_LONGS = 8
+# Bits of a shingle's hash, beside which the number of its line fits into 64.
+HASH_BITS = np.uint64(44)
+# Characters that a task works on at a time.
+BATCH_CHARS = 1 << 20
+# One multiplier and one offset for each of a signature's hash functions.
+FACTORS, OFFSETS = (scramble(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * m).astype(np.uint32) for m in MIXERS[:2])
 
 
 def lines(docs: DataFrame) -> DataFrame:
-    """Every line with its `doc_id`, `at` (number in the document) and 128-bit hash."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
-        "doc_id", "at", "line", F.xxhash64("line").alias("line_a"), F.xxhash64(F.lit(1), "line").alias("line_b")
+    """Every line with its `doc_id`, `text_a` (the text's hash), `at` (number in the document) and 128-bit hash."""
+    split = F.posexplode(F.split("text", "\n")).alias("at", "line")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_a"), split).select(
+        "doc_id", "text_a", "at", "line", F.xxhash64("line").alias("line_a"), F.xxhash64(F.lit(1), "line").alias("line_b")
     )
 
 
-def shingle_hashes(line: Column) -> Column:
-    """The distinct hashes of a line's shingles in ascending order. A line shorter than a shingle has one, all of it."""
-
-    def hashed(chars: Column) -> Column:
-        starts = F.slice(chars, F.lit(1), F.greatest(F.size(chars) - (SHINGLE_CHARS - 1), F.lit(1)))
-        return F.transform(
-            starts, lambda x, at: F.xxhash64(x, *(F.get(chars, at + step) for step in range(1, SHINGLE_CHARS)))
-        )
-
-    # Within the outer transform the line is split once, not once for every shingle.
-    return F.sort_array(F.array_distinct(F.transform(F.array(F.split(line, "")), hashed)[0]))
-
-
-def _signatures(docs: DataFrame) -> DataFrame:
-    """One row per distinct line: its hash, its first document, its bands and a sketch of its shingles.
+def character_sets(texts: list[str]) -> np.ndarray:
+    """The distinct shingles of several lines in ascending order, each as its line's number above its hash.
 
-    The next hash from a point on, going round, is equally likely to be any of those in
-    two lines' sets, so they agree in it with the chance of their Jaccard similarity.
-    All of it is computed where the line lies, so that only bands and sketches are
-    shuffled.
+    A line of fewer than five characters has one shingle, all of it.
     """
-    # How many of the hashes lie below each point.
-    below = [F.array_position("marked", F.lit(point)).cast("int") - 1 - i for i, point in enumerate(POINTS)]
-    following = [F.get("hashes", n % F.size("hashes")) for n in below]
-    bands = {f"k{i}": F.xxhash64(F.lit(i), *following[i::BANDS]) for i in range(BANDS)}
-    cuts = [*below[:: len(POINTS) // SKETCH_LONGS], F.size("hashes")]
-
-    def bits(part: int) -> Column:
-        """The bits set by the shingles whose hashes fall into one range of the sketch."""
-
-        def with_bit(found: Column, x: Column) -> Column:
-            return found.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)).cast("int")))
-
-        own = F.slice("hashes", cuts[part] + 1, cuts[part + 1] - cuts[part])
-        return F.aggregate(own, F.lit(0).cast("long"), with_bit)
-
-    values = {"size": F.size("hashes")} | bands | {f"s{i}": bits(i) for i in range(SKETCH_LONGS)}
-    return (
-        lines(docs)
-        .filter(F.col("line").rlike(r"\S"))
-        .select("doc_id", "line_a", "line_b", shingle_hashes(F.col("line")).alias("hashes"))
-        .withColumn("marked", F.sort_array(F.concat("hashes", F.array(*map(F.lit, POINTS)))))
-        .select("doc_id", "line_a", "line_b", *(value.alias(name) for name, value in values.items()))
-        .groupBy("line_a", "line_b")
-        .agg(F.min("doc_id").alias("first_doc"), *(F.min(name).alias(name) for name in values))
-    )
+    chars = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+    owners, hashes = word_windows(chars, np.fromiter(map(len, texts), np.int64, len(texts)))
+    found = np.sort((owners.astype(np.uint64) << HASH_BITS) | (hashes >> (np.uint64(64) - HASH_BITS)))
+    return found[np.append(True, found[1:] != found[:-1])] if len(found) else found
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[pa.RecordBatch, list[list[str]]]]:
+    """Slices of about BATCH_CHARS characters, with the texts of the named columns."""
+    for batch in batches:
+        texts = [batch[name].to_pylist() for name in names]
+        total = np.cumsum([sum(map(len, row)) for row in zip(*texts)]) // BATCH_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(total)) + 1), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield batch.slice(start, end - start), [column[start:end] for column in texts]
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, (texts,) in _in_slices(batches, "line"):
+        found = character_sets(texts)
+        owners = (found >> HASH_BITS).astype(np.int64)
+        sizes = np.bincount(owners, minlength=len(texts))
+        starts, hashes = np.cumsum(sizes) - sizes, found.astype(np.uint32)
+        keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(texts), BANDS))
+        for row in range(ROWS):
+            own = slice(row * BANDS, (row + 1) * BANDS)
+            least = [np.minimum.reduceat(hashes * factor + offset, starts) for factor, offset in zip(FACTORS[own], OFFSETS[own])]
+            keys = scramble(keys * MIXERS[2] + np.stack(least, 1))
+        bits = (hashes >> np.uint32(6)) % np.uint32(SKETCH_LONGS * 64)
+        set_bits = np.zeros((len(texts), SKETCH_LONGS * 64), np.uint8)
+        set_bits[owners, bits] = 1
+        sketches = np.packbits(set_bits, axis=1, bitorder="little").view(np.int64)
+        columns = [
+            *(batch[name] for name in ("doc_id", "line_a", "line_b")),
+            pa.array(sizes.astype(np.int64)),
+            lists(keys.view(np.int64).ravel(), np.full(len(texts), BANDS)),
+            lists(sketches.ravel(), np.full(len(texts), SKETCH_LONGS)),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line_a", "line_b", "size", "keys", "sketch"])
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of lines whose sets have a Jaccard similarity of at least 0.8."""
+    for batch, texts in _in_slices(batches, "one", "other"):
+        one, other = map(character_sets, texts)
+        both = np.sort(np.concatenate([one, other]))
+        count = lambda found: np.bincount((found >> HASH_BITS).astype(np.int64), minlength=batch.num_rows)
+        common = count(both[1:][both[1:] == both[:-1]])
+        alike = common * 9 >= (count(one) + count(other)) * 4
+        yield batch.select(["a", "b"]).filter(pa.array(alike))
 
 
 def line_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct lines with their number `id` and first document, and the classes of similar ones."""
+    schema = "doc_id long, line_a long, line_b long, size long, keys array<long>, sketch array<long>"
+    signed = lines(docs).filter(F.col("line").rlike(r"\S")).select("doc_id", "line", "line_a", "line_b").mapInArrow(_signed, schema)
     distinct = stored(
-        _signatures(docs).select(
-            F.monotonically_increasing_id().alias("id"),
-            "line_a",
-            "line_b",
-            "first_doc",
-            "size",
-            F.array(*(f"k{i}" for i in range(BANDS))).alias("keys"),
-            F.array(*(f"s{i}" for i in range(SKETCH_LONGS))).alias("sketch"),
-        ),
+        signed.groupBy("line_a", "line_b")
+        .agg(F.min("doc_id").alias("first_doc"), *(F.first(name).alias(name) for name in ("size", "keys", "sketch")))
+        .withColumn("id", F.monotonically_increasing_id()),
         "distinct-lines",
     )
 
-    def sets_of(ids: DataFrame) -> DataFrame:
+    def similar(pairs: DataFrame) -> DataFrame:
+        ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "likely-lines")
         # Of a line that occurs often, only its first document's copy is taken.
-        wanted = distinct.join(ids, "id", "left_semi").select(
-            "id", "line_a", "line_b", F.col("first_doc").alias("doc_id")
+        wanted = stored(
+            rows_named(distinct, ids, "id").select("id", "line_a", "line_b", F.col("first_doc").alias("doc_id")), "wanted-lines"
         )
-        return (
-            lines(docs)
-            .join(wanted, ["doc_id", "line_a", "line_b"])
-            .dropDuplicates(["id"])
-            .select("id", shingle_hashes(F.col("line")).alias("elements"))
+        holders = stored(wanted.select("doc_id").distinct(), "holders")
+        texts = stored(
+            lines(rows_named(docs, holders, "doc_id")).join(wanted, ["doc_id", "line_a", "line_b"]).dropDuplicates(["id"]).select("id", "line"),
+            "line-texts",
         )
+        one, other = (texts.select(F.col("id").alias(end), F.col("line").alias(name)) for end, name in (("a", "one"), ("b", "other")))
+        return pairs.join(one, "a").join(other, "b").mapInArrow(_alike, "a long, b long")
 
-    return distinct, similar_classes(distinct, sets_of, SKETCH_LONGS)
+    return distinct, similar_classes(distinct, similar, SKETCH_LONGS)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """The numbers of the lines to remove, as an array `repeats` per `doc_id`.
+    """The numbers of the lines to remove, as an array `repeats` per `doc_id` and `text_a`.
 
     Of each class, the first line of the document with the smallest doc_id stays.
     """
@@ -122,14 +138,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.coalesce("class_id", "id").alias("class_id"),
         F.coalesce("class_doc", "first_doc").alias("first_doc"),
     )
-    placed = lines(docs).select("doc_id", "at", "line_a", "line_b").join(known, ["line_a", "line_b"])
-    first_at = F.min("at").over(Window.partitionBy("doc_id", "class_id"))
+    placed = lines(docs).select("doc_id", "text_a", "at", "line_a", "line_b").join(known, ["line_a", "line_b"])
+    first_at = F.min("at").over(Window.partitionBy("doc_id", "text_a", "class_id"))
     return (
-        placed.select("doc_id", "at", "class_id", "first_doc")
+        placed.select("doc_id", "text_a", "at", "class_id", "first_doc")
         .repartition("doc_id")
         .withColumn("first_at", first_at)
         .filter((F.col("doc_id") != F.col("first_doc")) | (F.col("at") != F.col("first_at")))
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_a")
         .agg(F.collect_set("at").alias("repeats"))
     )
 
@@ -137,18 +153,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with one line kept of every group of similar lines.
 
-    Reads `doc_id` (unique) and `text`; keeps all columns and rows, and adds
+    Reads `doc_id` and `text`; keeps all columns and rows, and adds
     `n_removed`. Lines are similar if the Jaccard similarity of their
-    five-character shingles is at least 0.8, and groups are connected by such links. Lines without
-    a visible character stay. A document whose every line repeats an earlier one is
+    five-character shingles is at least 0.8, and groups are connected by such links.
+    Lines without a visible character stay. Equal rows lose the same lines; of rows
+    with one doc_id and different texts, each keeps its own first line of a group. A document whose every line repeats an earlier one is
     left with an empty text; null texts stay null; an empty table gives no rows.
     """
     split = F.split("text", "\n")
     places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_repeats"))
     kept = F.array_join(F.transform("_places", lambda at: F.get(F.col("_lines"), at)), "\n")
-    repeats = repeated_lines(docs).select(F.col("doc_id").alias("_doc_id"), F.col("repeats").alias("_repeats"))
+    repeats = stored(repeated_lines(docs).select(*(F.col(x).alias(f"_{x}") for x in ("doc_id", "text_a", "repeats"))), "repeats")
+    # Documents stay where they lie as long as the numbers of all repeated lines fit into every task.
+    if (repeats.agg(F.sum(F.size("_repeats") + 1)).first()[0] or 0) <= BROADCAST_IDS:
+        repeats = F.broadcast(repeats)
     return (
-        docs.join(repeats, F.col("doc_id") == F.col("_doc_id"), "left")
+        docs.join(repeats, (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_a")), "left")
         .withColumn("_lines", F.when(F.col("_repeats").isNotNull(), split))
         .withColumn("_places", F.when(F.col("_repeats").isNotNull(), places))
         .withColumn("text", F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(kept))

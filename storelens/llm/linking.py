@@ -20,25 +20,27 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import stored
+from storelens.llm.tables import rows_named, stored
 from storelens.operators.components import connected_components
 
 # Members of a bucket that a task compares with as many others.
 BLOCK = 512
 
 
-def similar_classes(items: DataFrame, sets_of: Callable[[DataFrame], DataFrame], sketch_longs: int) -> DataFrame:
+def similar_classes(items: DataFrame, similar: Callable[[DataFrame], DataFrame], sketch_longs: int) -> DataFrame:
     """Classes of items linked by a Jaccard similarity of at least 0.8.
 
-    items: `id` (long), `keys` (its buckets), `size` (the number of elements in its
-    set) and `sketch`, an array of `sketch_longs` longs in which every element sets or flips
-    the bit that its hash names. sets_of: given a stored table of `id`, returns `id` and
-    `elements`, the distinct elements of each. Returns `id` and `class_id` (the
-    smallest id of its class) for all items that have a link.
+    items: `id` (long), `keys` (its buckets), `size` (the number of elements in its set)
+    and `sketch`, an array of `sketch_longs` longs in which every element sets or flips
+    the bit that its hash names. similar: given a stored table of pairs `a`, `b`, returns
+    those that are linked. Returns `id` and `class_id` (the smallest id of its class) for
+    all items that have a link.
     """
     members = items.select(F.explode("keys").alias("key"), "id")
-    leaders = members.groupBy("key").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n"))
-    shared = stored(members.join(leaders.filter(F.col("n") > 1).drop("n"), "key"), "shared-buckets")
+    held = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    shared = rows_named(members, stored(held.filter(F.col("n") > 1).select("key"), "shared-keys"), "key")
+    shared = stored(shared, "bucket-members")
+    shared = stored(shared.join(shared.groupBy("key").agg(F.min("id").alias("leader")), "key"), "shared-buckets")
     sketches = items.select("id", "size", "sketch")
     first = shared.groupBy(F.col("id").alias("b")).agg(F.min("leader").alias("a")).filter(F.col("a") < F.col("b"))
     one, other = (
@@ -46,11 +48,12 @@ def similar_classes(items: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     )
     likely = first.join(one, "a").join(other, "b").filter(_maybe_alike("one", "other", sketch_longs)).select("a", "b")
     none = shared.select("id", F.col("id").alias("class_id")).limit(0)
-    classes = _linked(none, _similar(likely, sets_of))
+    classes = _linked(none, similar(stored(likely.distinct(), "likely-pairs")))
     rest = _unsettled(shared, classes)
     if rest.isEmpty():
         return classes
-    return _linked(classes, _similar(_pairs_left(rest, sketches, sketch_longs), sets_of))
+    left = _pairs_left(rest, sketches, sketch_longs).distinct()
+    return _linked(classes, similar(stored(left, "likely-pairs")))
 
 
 def _maybe_alike(one: str, other: str, sketch_longs: int) -> Column:
@@ -63,9 +66,12 @@ def _maybe_alike(one: str, other: str, sketch_longs: int) -> Column:
     return F.when(sizes, reduce(add, differing) * 9 <= most).otherwise(False)
 
 
-def _similar(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Those of the pairs `a`, `b` whose sets have a Jaccard similarity of at least 0.8."""
-    pairs = stored(pairs.distinct(), "likely-pairs")
+def with_similar_sets(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Those of the pairs `a`, `b` whose sets have a Jaccard similarity of at least 0.8.
+
+    sets_of: given a stored table of `id`, returns `id` and `elements`, the distinct
+    elements of each.
+    """
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "likely-ids")
     sets = stored(sets_of(ids), "element-sets")
     one = sets.select(F.col("id").alias("a"), F.col("elements").alias("one"))
