@@ -16,19 +16,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.document_copies import MIXERS, lists, scramble, word_windows
+from storelens.llm.document_copies import MIXERS, lists, scramble
 from storelens.llm.linking import similar_classes
-from storelens.llm.tables import BROADCAST_IDS, corpus_table, rows_named, stored
+from storelens.llm.tables import BROADCAST_IDS, corpus_table, rows_named, sent_if_few, stored
 
+SHINGLE_CHARS = 5
 BANDS, ROWS = 10, 4
 # Longs in a line's sketch, a bitmap of its shingles.
 SKETCH_LONGS = 8
 # Bits of a shingle's hash, beside which the number of its line fits into 64.
 HASH_BITS = np.uint64(44)
+# Where a line is, and its hash.
+PLACE = ["doc_id", "text_a", "at", "line_a", "line_b"]
 # Characters that a task works on at a time.
 BATCH_CHARS = 1 << 20
-# One multiplier and one offset for each of a signature's hash functions.
-FACTORS, OFFSETS = (scramble(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * m).astype(np.uint32) for m in MIXERS[:2])
+# One odd multiplier for each of a signature's hash functions.
+FACTORS = scramble(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
 def lines(docs: DataFrame) -> DataFrame:
@@ -44,10 +47,21 @@ def character_sets(texts: list[str]) -> np.ndarray:
 
     A line of fewer than five characters has one shingle, all of it.
     """
-    chars = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
-    owners, hashes = word_windows(chars, np.fromiter(map(len, texts), np.int64, len(texts)))
-    found = np.sort((owners.astype(np.uint64) << HASH_BITS) | (hashes >> (np.uint64(64) - HASH_BITS)))
-    return found[np.append(True, found[1:] != found[:-1])] if len(found) else found
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    padded = np.maximum(lengths, SHINGLE_CHARS)
+    chars = np.frombuffer("".join(text.ljust(SHINGLE_CHARS, "\n") for text in texts).encode("utf-32-le"), np.uint32)
+    runs = len(chars) - SHINGLE_CHARS + 1
+    if runs < 1:
+        return np.empty(0, np.uint64)
+    hashes = np.zeros(runs, np.uint64)
+    for step in range(SHINGLE_CHARS):
+        hashes *= MIXERS[2]
+        hashes += chars[step : step + runs]
+    owners = np.repeat(np.arange(len(texts), dtype=np.uint64), padded)
+    # Runs that would reach into the next line are none.
+    within = owners[:runs] == owners[SHINGLE_CHARS - 1 :]
+    found = np.sort((owners[:runs][within] << HASH_BITS) | (scramble(hashes[within]) >> (np.uint64(64) - HASH_BITS)))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[pa.RecordBatch, list[list[str]]]]:
@@ -67,22 +81,21 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners = (found >> HASH_BITS).astype(np.int64)
         sizes = np.bincount(owners, minlength=len(texts))
         starts, hashes = np.cumsum(sizes) - sizes, found.astype(np.uint32)
+        least = np.stack([np.minimum.reduceat(hashes * factor, starts) for factor in FACTORS], 1)
         keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(texts), BANDS))
         for row in range(ROWS):
-            own = slice(row * BANDS, (row + 1) * BANDS)
-            least = [np.minimum.reduceat(hashes * factor + offset, starts) for factor, offset in zip(FACTORS[own], OFFSETS[own])]
-            keys = scramble(keys * MIXERS[2] + np.stack(least, 1))
-        bits = (hashes >> np.uint32(6)) % np.uint32(SKETCH_LONGS * 64)
-        set_bits = np.zeros((len(texts), SKETCH_LONGS * 64), np.uint8)
-        set_bits[owners, bits] = 1
-        sketches = np.packbits(set_bits, axis=1, bitorder="little").view(np.int64)
+            keys = scramble(keys * MIXERS[2] + least[:, row::ROWS])
+        # Every shingle flips a bit, so two sketches differ in at most as many bits as the sets in shingles.
+        bits = SKETCH_LONGS * 64
+        flipped = np.bincount(owners * bits + hashes % bits, minlength=len(texts) * bits) & 1
+        sketches = np.packbits(flipped.astype(np.uint8), bitorder="little").view(np.int64)
         columns = [
-            *(batch[name] for name in ("doc_id", "line_a", "line_b")),
+            *(batch[name] for name in PLACE),
             pa.array(sizes.astype(np.int64)),
             lists(keys.view(np.int64).ravel(), np.full(len(texts), BANDS)),
-            lists(sketches.ravel(), np.full(len(texts), SKETCH_LONGS)),
+            lists(sketches, np.full(len(texts), SKETCH_LONGS)),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line_a", "line_b", "size", "keys", "sketch"])
+        yield pa.RecordBatch.from_arrays(columns, [*PLACE, "size", "keys", "sketch"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,38 +103,54 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in _in_slices(batches, "one", "other"):
         one, other = map(character_sets, texts)
         both = np.sort(np.concatenate([one, other]))
-        count = lambda found: np.bincount((found >> HASH_BITS).astype(np.int64), minlength=batch.num_rows)
-        common = count(both[1:][both[1:] == both[:-1]])
-        alike = common * 9 >= (count(one) + count(other)) * 4
+        common, *sizes = (
+            np.bincount((found >> HASH_BITS).astype(np.int64), minlength=batch.num_rows)
+            for found in (both[1:][both[1:] == both[:-1]], one, other)
+        )
+        alike = common * 9 >= (sizes[0] + sizes[1]) * 4
         yield batch.select(["a", "b"]).filter(pa.array(alike))
 
 
+def _texts_of(docs: DataFrame, signed: DataFrame, ids: DataFrame) -> DataFrame:
+    """The text of some lines, from the documents that hold them: `id` and `line`."""
+    wanted = stored(rows_named(signed, ids, "id").select("id", "doc_id", "text_a", "at"), "wanted-lines")
+    holders = stored(wanted.select("doc_id").distinct(), "holders")
+    found = lines(rows_named(docs, holders, "doc_id")).join(sent_if_few(wanted), ["doc_id", "text_a", "at"])
+    return stored(found.select("id", "line").dropDuplicates(["id"]), "line-texts")
+
+
 def line_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct lines with their number `id` and first document, and the classes of similar ones."""
-    schema = "doc_id long, line_a long, line_b long, size long, keys array<long>, sketch array<long>"
-    signed = lines(docs).filter(F.col("line").rlike(r"\S")).select("doc_id", "line", "line_a", "line_b").mapInArrow(_signed, schema)
+    """All lines with a visible character, and the classes of equal and similar ones among them.
+
+    The first table holds each line's place and hash. The second holds, for every hash
+    that occurs twice or has a similar line, `line_a`, `line_b`, `class_id` and
+    `first_doc`, the smallest doc_id of the class.
+    """
+    visible = lines(docs).filter(F.col("line").rlike(r"\S")).select(*PLACE, "line")
+    schema = "doc_id long, text_a long, at int, line_a long, line_b long, size long, keys array<long>, sketch array<long>"
+    signed = stored(visible.mapInArrow(_signed, schema).withColumn("id", F.monotonically_increasing_id()), "signed-lines")
+    # One line stands for all that are equal to it.
     distinct = stored(
-        signed.groupBy("line_a", "line_b")
-        .agg(F.min("doc_id").alias("first_doc"), *(F.first(name).alias(name) for name in ("size", "keys", "sketch")))
-        .withColumn("id", F.monotonically_increasing_id()),
+        signed.groupBy("line_a", "line_b").agg(
+            F.min("id").alias("id"), F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n")
+        ),
         "distinct-lines",
     )
+    repeats = stored(signed.select("id").join(sent_if_few(distinct.select("id")), "id", "left_anti"), "repeated-lines")
+    items = rows_named(signed, repeats, "id", "left_anti").select("id", "size", "keys", "sketch")
 
     def similar(pairs: DataFrame) -> DataFrame:
         ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "likely-lines")
-        # Of a line that occurs often, only its first document's copy is taken.
-        wanted = stored(
-            rows_named(distinct, ids, "id").select("id", "line_a", "line_b", F.col("first_doc").alias("doc_id")), "wanted-lines"
-        )
-        holders = stored(wanted.select("doc_id").distinct(), "holders")
-        texts = stored(
-            lines(rows_named(docs, holders, "doc_id")).join(wanted, ["doc_id", "line_a", "line_b"]).dropDuplicates(["id"]).select("id", "line"),
-            "line-texts",
-        )
+        texts = _texts_of(docs, signed, ids)
         one, other = (texts.select(F.col("id").alias(end), F.col("line").alias(name)) for end, name in (("a", "one"), ("b", "other")))
         return pairs.join(one, "a").join(other, "b").mapInArrow(_alike, "a long, b long")
 
-    return distinct, similar_classes(distinct, similar, SKETCH_LONGS)
+    classes = similar_classes(items, similar, SKETCH_LONGS)
+    known = distinct.join(classes, "id", "left").filter((F.col("n") > 1) | F.col("class_id").isNotNull()).select(
+        "line_a", "line_b", "first_doc", F.coalesce("class_id", "id").alias("class_id")
+    )
+    firsts = known.groupBy("class_id").agg(F.min("first_doc").alias("first_doc"))
+    return signed.select(*PLACE), stored(known.drop("first_doc").join(firsts, "class_id"), "line-classes")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -129,19 +158,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Of each class, the first line of the document with the smallest doc_id stays.
     """
-    distinct, classes = line_classes(docs)
-    known = distinct.select("id", "line_a", "line_b", "first_doc").join(classes, "id", "left")
-    firsts = known.filter(F.col("class_id").isNotNull()).groupBy("class_id").agg(F.min("first_doc").alias("class_doc"))
-    known = known.join(firsts, "class_id", "left").select(
-        "line_a",
-        "line_b",
-        F.coalesce("class_id", "id").alias("class_id"),
-        F.coalesce("class_doc", "first_doc").alias("first_doc"),
-    )
-    placed = lines(docs).select("doc_id", "text_a", "at", "line_a", "line_b").join(known, ["line_a", "line_b"])
+    placed, classes = line_classes(docs)
     first_at = F.min("at").over(Window.partitionBy("doc_id", "text_a", "class_id"))
     return (
-        placed.select("doc_id", "text_a", "at", "class_id", "first_doc")
+        placed.join(sent_if_few(classes), ["line_a", "line_b"])
+        .select("doc_id", "text_a", "at", "class_id", "first_doc")
         .repartition("doc_id")
         .withColumn("first_at", first_at)
         .filter((F.col("doc_id") != F.col("first_doc")) | (F.col("at") != F.col("first_at")))

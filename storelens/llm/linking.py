@@ -43,9 +43,9 @@ def similar_classes(items: DataFrame, similar: Callable[[DataFrame], DataFrame],
     shared = stored(shared.join(shared.groupBy("key").agg(F.min("id").alias("leader")), "key"), "shared-buckets")
     sketches = items.select("id", "size", "sketch")
     first = shared.groupBy(F.col("id").alias("b")).agg(F.min("leader").alias("a")).filter(F.col("a") < F.col("b"))
-    one, other = (
-        sketches.select(F.col("id").alias(end), F.struct("size", "sketch").alias(name)) for end, name in (("a", "one"), ("b", "other"))
-    )
+    first = stored(first, "leader-pairs")
+    near = rows_named(sketches, stored(first.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "leader-pair-ids"), "id")
+    one, other = (near.select(F.col("id").alias(end), F.struct("size", "sketch").alias(name)) for end, name in (("a", "one"), ("b", "other")))
     likely = first.join(one, "a").join(other, "b").filter(_maybe_alike("one", "other", sketch_longs)).select("a", "b")
     none = shared.select("id", F.col("id").alias("class_id")).limit(0)
     classes = _linked(none, similar(stored(likely.distinct(), "likely-pairs")))

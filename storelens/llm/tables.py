@@ -28,12 +28,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 BROADCAST_IDS = 4_000_000
 
 
+def sent_if_few(table: DataFrame) -> DataFrame:
+    """A stored table of ids, marked for broadcast if it has at most BROADCAST_IDS rows."""
+    return F.broadcast(table) if table.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else table
+
+
 def rows_named(df: DataFrame, ids: DataFrame, column: str | list[str], how: str = "left_semi") -> DataFrame:
     """The rows of `df` whose `column` (or columns) is among the ids (`how` left_anti: is not).
 
-    `ids` is a stored table of these columns only. Up to BROADCAST_IDS of them go to
-    the tasks that read `df`, so that its texts stay where they lie; more than that
-    are joined by a shuffle.
+    `ids` is a stored table of these columns only. Few ids go to the tasks that read
+    `df`, so that its texts stay where they lie; many are joined by a shuffle.
     """
-    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return df.join(F.broadcast(ids) if few else ids, column, how)
+    return df.join(sent_if_few(ids), column, how)
