@@ -32,11 +32,12 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def _ancestors(turns: DataFrame) -> list[DataFrame]:
-    """Tables of each turn's ancestor 1, 2, 4, ... steps up, with the score of the steps between.
+def _ancestors(turns: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Tables of each turn's ancestor 1, 2, 4, ... steps up, and every turn's score from its root on.
 
-    The last one has no ancestors left but those of turns in a circle, which never
-    reach a first turn.
+    A turn leaves the search once nothing lies so far above it, so that a few long chats
+    don't make all others be read again. Turns in a circle never reach a first turn and
+    have no score.
     """
     parents = turns.select("conv_id", F.col("node").alias("up"))
     level = stored(
@@ -45,28 +46,24 @@ def _ancestors(turns: DataFrame) -> list[DataFrame]:
         ),
         "reply-ancestors",
     )
-    levels, open_before = [level], None
+    levels, rooted, open_before = [], level.filter(F.col("up").isNull()), None
     while True:
-        still_open = level.filter(F.col("up").isNotNull()).count()
-        if still_open in (0, open_before):
-            return levels
-        open_before = still_open
-        above = level.select(
-            F.col("conv_id"),
-            F.col("node").alias("up"),
-            F.col("up").alias("next"),
-            F.col("score").alias("more"),
+        still_open = level.filter(F.col("up").isNotNull())
+        count = still_open.count()
+        if count in (0, open_before):
+            return levels, rooted
+        levels.append(still_open)
+        open_before = count
+        above = still_open.unionByName(rooted).select(
+            "conv_id", F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more")
         )
         level = stored(
-            level.join(above, ["conv_id", "up"], "left").select(
-                "conv_id",
-                "node",
-                F.col("next").alias("up"),
-                (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
+            still_open.join(above, ["conv_id", "up"]).select(
+                "conv_id", "node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score")
             ),
             "reply-ancestors",
         )
-        levels.append(level)
+        rooted = stored(rooted.unionByName(level.filter(F.col("up").isNull())), "rooted-turns")
 
 
 def best_paths(turns: DataFrame, branches: int = 1) -> DataFrame:
@@ -77,20 +74,17 @@ def best_paths(turns: DataFrame, branches: int = 1) -> DataFrame:
     `conv_id`, `branch` (rank from 1), `node` and `back` (steps before the last
     turn).
     """
-    levels = _ancestors(turns)
+    levels, rooted = _ancestors(turns)
     answered = turns.select("conv_id", F.col("up").alias("node")).filter(F.col("node").isNotNull())
     best = Window.partitionBy("conv_id").orderBy(F.desc("score"), "node")
     path = (
-        levels[-1]
-        .filter(F.col("up").isNull())
-        .join(answered, ["conv_id", "node"], "left_anti")
+        rooted.join(answered, ["conv_id", "node"], "left_anti")
         .withColumn("branch", F.row_number().over(best))
         .filter(F.col("branch") <= branches)
         .select("conv_id", "branch", "node", F.lit(0).alias("back"))
     )
     for step in reversed(range(len(levels))):
-        up = levels[step].filter(F.col("up").isNotNull()).select("conv_id", "node", "up")
-        further = path.join(up, ["conv_id", "node"]).select(
+        further = path.join(levels[step].select("conv_id", "node", "up"), ["conv_id", "node"]).select(
             "conv_id", "branch", F.col("up").alias("node"), (F.col("back") + (1 << step)).alias("back")
         )
         # Stored, or its plan would double at every level.

@@ -21,7 +21,7 @@ from storelens.llm.linking import similar_classes
 from storelens.llm.tables import BROADCAST_IDS, corpus_table, rows_named, sent_if_few, stored
 
 SHINGLE_CHARS = 5
-BANDS, ROWS = 10, 4
+BANDS, ROWS = 16, 5
 # Longs in a line's sketch, a bitmap of its shingles.
 SKETCH_LONGS = 8
 # Bits of a shingle's hash, beside which the number of its line fits into 64.
