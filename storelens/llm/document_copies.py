@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.linking import similar_classes, with_similar_sets
-from storelens.llm.tables import corpus_table, rows_named, stored
+from storelens.llm.tables import corpus_table, once_each, rows_named, stored
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 6
@@ -208,10 +208,7 @@ def without_copies(docs: DataFrame) -> DataFrame:
     classes = stored(document_classes(docs), "document-classes")
     dropped = stored(classes.filter(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct(), "dropped-documents")
     repeated = stored(classes.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-documents")
-    kept = rows_named(docs, dropped, "doc_id", "left_anti")
-    if repeated.isEmpty():
-        return kept
-    return rows_named(kept, repeated, "doc_id", "left_anti").unionByName(rows_named(kept, repeated, "doc_id").dropDuplicates(["doc_id"]))
+    return once_each(rows_named(docs, dropped, "doc_id", "left_anti"), repeated, ["doc_id"])
 
 
 def classes_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Mixing the sources of a corpus to target weights, with Spark's functions only.
 
 The words of each source are laid end to end and packed into blocks of fixed
-length. A source's target gives it a number of slots in the mix. Every slot draws
-its output shard, so the source counts of a shard are multinomial draws that add up
-to exactly the target. Slots are mapped to blocks through a pseudorandom
-permutation of the source's block numbers, a new one for each pass over the source,
-and joined with the blocks by number. Within a pass no block comes twice.
+length. A source's target gives it a number of slots in the mix. How many of them each
+output shard gets is a multinomial draw whose counts add up to exactly the target. A
+shard takes its count of slots from where the shard before it stopped. Slots are
+mapped to blocks through a pseudorandom permutation of the source's block numbers, a
+new one for each pass over the source, and joined with the blocks by number. Within a
+pass no block comes twice.
 """
 
 from __future__ import annotations
@@ -13,15 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import corpus_table, stored
+from storelens.llm.tables import corpus_table, once_each, stored
 
 SPACES = r"\x20\x09-\x0D"
 BLOCK_WORDS = 1024
 SLOTS_PER_SHARD = 4096
 # Documents are laid out in lanes, so that no task sorts a whole source.
 LANES = 4096
-# Slots are numbered in runs of this length, each made by one task.
-RUN = 1 << 16
+# Slots that one task makes.
+RUN = 1 << 14
 ROUNDS = 32
 SEED = 20
 
@@ -74,30 +75,47 @@ def permuted(index: Column, size: Column, seed: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), index, swap)
 
 
-def mix_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
-    """All slots of the mix: `shard`, source `number`, `pass`, `block` and the `taken_words` of it.
+def _passes(targets: DataFrame, block_words: int) -> DataFrame:
+    """Every pass over a source with its `budget` of words and number of `slots`, and the mix's number of `shards`.
 
-    A source is passed over as often as its target holds it; the last pass stops at
-    the word that meets the target.
+    A source is passed over as often as its target holds it; the last pass stops at the
+    word that meets the target.
     """
     left = F.floor("target") - F.col("pass") * F.col("source_size")
-    passes = (
+    all_slots = F.ceil(F.sum("target").over(Window.partitionBy()) / block_words)
+    return (
         targets.filter(F.col("source_size") > 0)
-        .withColumn("all_slots", F.ceil(F.sum("target").over(Window.partitionBy()) / block_words))
+        .withColumn("shards", F.ceil(all_slots / SLOTS_PER_SHARD))
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.floor(F.col("target") / F.col("source_size")).cast("int"))))
         .withColumn("budget", F.least(left, "source_size"))
         .filter(F.col("budget") > 0)
+        .withColumn("slots", F.ceil(F.col("budget") / block_words))
     )
-    runs = passes.withColumn(
-        "run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("budget") - 1) / (block_words * RUN))))
-    ).repartition("number", "pass", "run")
-    last = F.least((F.col("run") + 1) * RUN, F.ceil(F.col("budget") / block_words)) - 1
-    slots = runs.withColumn("slot", F.explode(F.sequence(F.col("run") * RUN, last)))
+
+
+def draw_counts(passes: DataFrame, seed: int = SEED) -> DataFrame:
+    """How many slots of each pass every shard gets, one independent draw a slot: `shard`, `number`, `pass`, `count`."""
+    runs = passes.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / RUN))))
+    tasks = (runs.count() or 1) + 1
+    draw = F.explode(F.sequence(F.col("run") * RUN, F.least((F.col("run") + 1) * RUN, "slots") - 1))
+    drawn = runs.repartition(tasks, "number", "pass", "run").select("number", "pass", "shards", draw.alias("draw"))
+    shard = F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), "number", "pass", "draw"), "shards")
+    return drawn.groupBy("number", "pass", shard.alias("shard")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def mix_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
+    """All slots of the mix: `shard`, source `number`, `pass`, `block` and the `taken_words` of it."""
+    passes = stored(_passes(targets, block_words), "mix-passes")
+    counts = stored(draw_counts(passes, seed), "mix-counts")
+    before = Window.partitionBy("number", "pass").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
+    shares = counts.withColumn("end", F.sum("count").over(before)).join(passes, ["number", "pass"])
+    tasks = (passes.agg(F.sum("slots")).first()[0] or 0) // RUN + 1
+    slot = F.explode(F.sequence(F.col("end") - F.col("count"), F.col("end") - 1))
+    slots = shares.repartition(tasks, "shard", "number", "pass").withColumn("slot", slot)
     full = F.floor(F.col("source_size") / block_words)
     key = F.xxhash64(F.lit(seed), "number", "pass")
-    shards = F.ceil(F.col("all_slots") / SLOTS_PER_SHARD)
     return slots.select(
-        F.pmod(F.xxhash64(key, "slot"), shards).alias("shard"),
+        "shard",
         "number",
         "pass",
         # The source's last block is shorter and keeps its place at the end of the pass.
@@ -159,7 +177,9 @@ def mix_pieces(
     null source is a source of its own.
     """
     measured = stored(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", words(F.col("text")).alias("size")),
+        docs.select(
+            F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.xxhash64("text").alias("text_a"), words(F.col("text")).alias("size")
+        ),
         "mix-sizes",
     )
     totals = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -181,41 +201,54 @@ def mix_pieces(
 def mixed_words(docs: DataFrame, **settings) -> DataFrame:
     """How many words of every document the mix takes.
 
-    Returns `doc_id`, `size`, `source_size`, `target` and `taken`, one row per input
-    row. See `mix_pieces` for what it reads and how it treats missing values.
+    Returns `doc_id`, `size`, `source_size`, `target`, `taken` and `shards`, the output
+    shards that its words go to, one row per input row. See `mix_pieces` for what it
+    reads and how it treats missing values.
     """
     placed, pieces = mix_pieces(docs, **settings)
-    taken = pieces.groupBy("row").agg(F.sum("taken").alias("taken"))
+    taken = pieces.groupBy("row").agg(F.sum("taken").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards"))
     return placed.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("shards", F.array().cast("array<long>")).alias("shards"),
     )
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mixed corpus: a row for each document and pass that the mix takes words from.
+    """The mixed corpus: a row for each document, pass and output shard that the mix takes words for.
 
-    Keeps all columns of `docs`. A document taken whole keeps its text; of others
-    the row holds the taken words with the white space before them.
+    Keeps all columns of `docs` and adds `shard`. A document taken whole keeps its text;
+    of others the row holds the taken words with the white space before them. Equal rows
+    of `docs` are taken each by itself.
     """
     columns = docs.columns
     placed, pieces = mix_pieces(docs, **settings)
     ranges = F.array_sort(F.collect_list(F.struct("from_word", "taken")))
+    named = placed.select("row", F.col("doc_id").alias("_doc_id"), F.col("text_a").alias("_text_a"), F.col("size").alias("_size"))
     passes = (
-        pieces.groupBy("row", "pass")
+        pieces.groupBy("row", "pass", "shard")
         .agg(ranges.alias("_ranges"), F.sum("taken").alias("_taken"))
-        .join(placed.select("row", F.col("doc_id").alias("_doc_id"), F.col("size").alias("_size")), "row")
-        .drop("row")
+        .join(named, "row")
+        .withColumnRenamed("shard", "_shard")
+        .drop("row", "pass")
     )
+    # All rows of the mix meet one of the equal rows that they come from.
+    repeated = placed.filter(F.col("size") > 0).groupBy(F.col("doc_id").alias("_id"), F.col("text_a").alias("_hash")).count()
+    repeated = stored(repeated.filter("count > 1").select("_id", "_hash"), "repeated-rows")
+    texts = once_each(docs.withColumns({"_id": F.col("doc_id"), "_hash": F.xxhash64("text")}), repeated, ["_id", "_hash"])
     spaced = F.regexp_extract_all("text", F.lit(f"[{SPACES}]*[^{SPACES}]+"), F.lit(0))
     part = F.array_join(
         F.flatten(F.transform("_ranges", lambda x: F.slice("_words", x["from_word"] + 1, x["taken"]))), ""
     )
     whole = F.col("_taken") == F.col("_size")
     return (
-        docs.join(passes, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
+        texts.join(passes, F.col("_id").eqNullSafe(F.col("_doc_id")) & (F.col("_hash") == F.col("_text_a")))
         .withColumn("_words", F.when(~whole, spaced))
         .withColumn("text", F.when(whole, F.col("text")).otherwise(part))
-        .select(columns)
+        .select(*(name for name in columns if name != "shard"), F.col("_shard").alias("shard"))
     )
 
 

@@ -40,3 +40,10 @@ def rows_named(df: DataFrame, ids: DataFrame, column: str | list[str], how: str
     `df`, so that its texts stay where they lie; many are joined by a shuffle.
     """
     return df.join(sent_if_few(ids), column, how)
+
+
+def once_each(df: DataFrame, repeated: DataFrame, keys: list[str]) -> DataFrame:
+    """`df` with one of all rows that agree in `keys`. `repeated` is a stored table of the keys that occur twice."""
+    if repeated.isEmpty():
+        return df
+    return rows_named(df, repeated, keys, "left_anti").unionByName(rows_named(df, repeated, keys).dropDuplicates(keys))
