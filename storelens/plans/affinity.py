@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators.communities import find_communities
 from storelens.operators.components import connected_components
 from storelens.operators.pairs import count_pairs, top_pairs
 from storelens.plans.facts import track_labels
@@ -185,3 +186,24 @@ comp AS (SELECT a AS artist_id, min(c) AS component_id FROM reach GROUP BY a)
 SELECT artist_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size
 FROM comp
 """
+
+
+def artist_communities(store: Store) -> DataFrame:
+    """Groups of artists bought together more than chance would explain.
+
+    Nodes are all artist ids reached by an invoice line, links the invoices that two share.
+    community_id is the smallest artist id in the community and community_size its number
+    of artists; an artist without links is alone.
+    """
+    nodes = _artist_baskets(store).select(F.col("artist_id").alias("id")).distinct()
+    edges = artist_copurchase_edges(store).toDF("src", "dst", "weight")
+    groups = find_communities(nodes, edges).checkpoint()
+    sizes = groups.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
+    return groups.join(sizes, "community").select(
+        F.col("id").alias("artist_id"), F.col("community").alias("community_id"), "community_size"
+    )
+
+
+def artist_communities_job(spark: SparkSession, path: str) -> DataFrame:
+    """Artist communities by modularity of the co-purchase graph."""
+    return artist_communities(load_store(spark, path))

@@ -71,6 +71,8 @@ INVOICE_LINE_SCHEMA = _schema(
     ("unit_price", MONEY),
     ("quantity", T.IntegerType()),
 )
+# Staff are read only by the analyses of sales teams.
+EMPLOYEE_SCHEMA = _schema(("employee_id", ID), ("name", TEXT), ("title", TEXT), ("reports_to", ID))
 
 # Store attribute -> (table name on storage, declared schema), in reading order.
 TABLES: dict[str, tuple[str, T.StructType]] = {

@@ -35,14 +35,16 @@ def table_feed(path: str, name: str) -> str:
     return f"{exact[:-1]}[{exact[-1]}]"
 
 
-def _feed(spark: SparkSession, location: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+def feed_of(spark: SparkSession, location: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    """A stream of the files at `location`, at most `files_per_batch` of them at a time."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(location)
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
+    """Wait until a query has read everything available; raise what made it fail."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -70,7 +72,7 @@ def run_monthly_sales(
     late row is ever dropped. In update mode each batch writes the months it
     changed; the table's current value is the latest row per month.
     """
-    feed = _feed(spark, invoices, INVOICE_SCHEMA, files_per_batch)
+    feed = feed_of(spark, invoices, INVOICE_SCHEMA, files_per_batch)
     monthly = feed.groupBy(month_key().alias("month_year")).agg(
         amount(F.sum("total")).alias("total_revenue"),
         F.count(F.lit(1)).alias("number_of_invoice"),
@@ -82,7 +84,7 @@ def run_monthly_sales(
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    run_to_end(query)
     return latest_rows(spark, f"{out_dir}/table", MONTHLY_SALES_SCHEMA, ["month_year"])
 
 
@@ -113,7 +115,7 @@ def run_customer_last_purchase(
     order does not matter and same-time invoices go to the larger id. State is
     one row per customer.
     """
-    feed = _feed(spark, invoices, INVOICE_SCHEMA, files_per_batch)
+    feed = feed_of(spark, invoices, INVOICE_SCHEMA, files_per_batch)
     latest = F.max(F.struct("invoice_date", "invoice_id", "total")).alias("_last")
     per_customer = (
         feed.groupBy("customer_id")
@@ -132,7 +134,7 @@ def run_customer_last_purchase(
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    run_to_end(query)
     return latest_rows(spark, f"{out_dir}/table", LAST_PURCHASE_SCHEMA, ["customer_id"])
 
 
@@ -188,7 +190,7 @@ def run_genre_sales_by_country(
     store = load_store(spark, store_path)
     invoices = store.invoice.select("invoice_id", "billing_country")
     genres = track_labels(store, album=False).select("track_id", "genre_name")
-    feed = _feed(spark, lines, INVOICE_LINE_SCHEMA, files_per_batch)
+    feed = feed_of(spark, lines, INVOICE_LINE_SCHEMA, files_per_batch)
     labelled = feed.join(invoices, "invoice_id").join(genres, "track_id")
     write = batch_writer(f"{out_dir}/partials")
 
@@ -205,7 +207,7 @@ def run_genre_sales_by_country(
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    run_to_end(query)
     return genre_sales_from_partials(read_batches(spark, f"{out_dir}/partials", GENRE_SALES_PARTIAL_SCHEMA))
 
 
@@ -235,7 +237,7 @@ def run_invoice_line_dedup(
     neither loses a line nor writes one twice. Readers of the table see only
     committed files.
     """
-    feed = _feed(spark, lines, INVOICE_LINE_SCHEMA, files_per_batch)
+    feed = feed_of(spark, lines, INVOICE_LINE_SCHEMA, files_per_batch)
     query = (
         feed.withColumn("arrived_at", F.current_timestamp())
         .withWatermark("arrived_at", COPIES_WITHIN)
@@ -248,7 +250,7 @@ def run_invoice_line_dedup(
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    run_to_end(query)
     return spark.read.parquet(f"{out_dir}/table").select(*INVOICE_LINE_SCHEMA.fieldNames())
 
 

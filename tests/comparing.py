@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-STORE_TABLES = ["genre", "artist", "album", "track", "store_customer", "invoice", "invoice_line"]
+STORE_TABLES = ["genre", "artist", "album", "track", "store_customer", "invoice", "invoice_line", "employee"]
 
 
 def data_root() -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storelens.plans.catalog import GENRE_SALES_BY_COUNTRY_SQL
 from storelens.plans.sales import MONTHLY_SALES_TREND_SQL
 from storelens.sources import load_store
-from storelens.streaming import jobs
+from storelens.streaming import jobs, silences
 
 
 def _split_feed(df, folder, parts, key):
@@ -88,3 +88,18 @@ def test_genre_sales_and_dedup_across_restart(spark, sf001, scratch):
     dedup = jobs.run_invoice_line_dedup(spark, feed, dedup_out)
     assert_same_rows(rows_of_spark(dedup), rows_of_duck(duck(sf001), jobs.STREAM_INVOICE_LINE_DEDUP_SQL))
     assert dedup.count() == dedup.select("invoice_line_id").distinct().count()
+
+
+def test_silences_are_written_once_across_restarts(spark, sf001, scratch):
+    # A third of the invoices arrive up to 90 days late.
+    late = F.when(F.col("invoice_id") % 3 == 0, F.col("invoice_id") % 91).otherwise(0)
+    arrival = F.unix_date(F.date_add(F.to_date("invoice_date"), late.cast("int")))
+    invoices = load_store(spark, sf001).invoice.withColumn("arrival", arrival)
+    stages = _split_feed(invoices, os.path.join(scratch, "stages"), 6, "arrival")
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    os.makedirs(feed)
+    for i, stage in enumerate(stages):
+        _arrive(stage, feed, i)
+        if i % 2:
+            found = silences.run_silent_customers(spark, feed, out, files_per_batch=1)
+    assert_same_rows(rows_of_spark(found), rows_of_duck(duck(sf001), silences.STREAM_SILENT_CUSTOMERS_SQL))
