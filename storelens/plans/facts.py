@@ -12,7 +12,7 @@ Two ideas keep the plans cheap at scale:
   table would change results.
 
 Money measures: "header" sums invoice.total over joined line rows, so an
-invoice's total counts once per line (the reference's measure, which inflates
+invoice's total counts once per line (the historical measure, which inflates
 revenue); "line" sums unit_price * quantity, the true line revenue.
 """
 
