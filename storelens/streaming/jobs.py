@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions import amount, line_amount, month_key
+from storelens.operators.spread import spread
 from storelens.plans.facts import track_labels
 from storelens.sources import load_store, new_output_folder, table_path
 from storelens.sources.store import INVOICE_LINE_SCHEMA, INVOICE_SCHEMA
@@ -221,37 +222,37 @@ def stream_genre_sales_by_country(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # invoice line de-duplication
 
-# Copies of a line arrive close together; this leaves ample room for a stopped job.
-COPIES_WITHIN = "7 days"
-
-
 def run_invoice_line_dedup(
     spark: SparkSession, lines: str, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append each invoice line once, by invoice_line_id, to a Parquet table.
 
-    The checkpointed state keeps an id for COPIES_WITHIN after its line arrived, so it
-    grows with the lines of that time and not with the whole feed. The time of arrival
-    counts, not a time in the data, so no line is ever too late to be written. The
-    file sink commits each batch's files in its metadata log, so a restart
-    neither loses a line nor writes one twice. Readers of the table see only
-    committed files.
+    The table itself is the memory of what has arrived: a batch drops its own copies and
+    the lines that earlier batches wrote. So no ids are kept in the executors' memory,
+    and a copy is found however late it comes. Each batch has its own folder, which a
+    replay after a failure replaces, so a restart neither loses a line nor writes one twice.
     """
     feed = feed_of(spark, lines, INVOICE_LINE_SCHEMA, files_per_batch)
+    table = f"{out_dir}/table"
+    write = batch_writer(table)
+
+    def write_new_lines(batch: DataFrame, batch_id: int) -> None:
+        new = spread(batch, batch.count(), "invoice_line_id").dropDuplicates(["invoice_line_id"])
+        if batch_id > 0:
+            written = read_batches(batch.sparkSession, table, INVOICE_LINE_SCHEMA).filter(F.col("batch_id") < batch_id)
+            # Narrowed to this batch's ids first, so a small batch doesn't shuffle the whole table.
+            resent = written.select("invoice_line_id").join(batch.select("invoice_line_id"), "invoice_line_id", "left_semi")
+            new = new.join(resent, "invoice_line_id", "left_anti").select(*INVOICE_LINE_SCHEMA.fieldNames())
+        write(new, batch_id)
+
     query = (
-        feed.withColumn("arrived_at", F.current_timestamp())
-        .withWatermark("arrived_at", COPIES_WITHIN)
-        .dropDuplicatesWithinWatermark(["invoice_line_id"])
-        .drop("arrived_at")
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir}/table")
+        feed.writeStream.foreachBatch(write_new_lines)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(query)
-    return spark.read.parquet(f"{out_dir}/table").select(*INVOICE_LINE_SCHEMA.fieldNames())
+    return read_batches(spark, table, INVOICE_LINE_SCHEMA).select(*INVOICE_LINE_SCHEMA.fieldNames())
 
 
 def stream_invoice_line_dedup(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from storelens.plans.catalog import GENRE_SALES_BY_COUNTRY_SQL
 from storelens.plans.sales import MONTHLY_SALES_TREND_SQL
 from storelens.sources import load_store
+from storelens.sources.store import INVOICE_LINE_SCHEMA
 from storelens.streaming import jobs, silences
 
 
@@ -103,3 +104,14 @@ def test_silences_are_written_once_across_restarts(spark, sf001, scratch):
         if i % 2:
             found = silences.run_silent_customers(spark, feed, out, files_per_batch=1)
     assert_same_rows(rows_of_spark(found), rows_of_duck(duck(sf001), silences.STREAM_SILENT_CUSTOMERS_SQL))
+
+
+def test_dedup_keeps_no_ids_in_memory_and_finds_copies_of_earlier_batches(spark, scratch):
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    lines = spark.range(20).selectExpr("id", "id % 3", "id % 5", "CAST(0.99 AS DECIMAL(18,2))", "1").toDF(*INVOICE_LINE_SCHEMA.fieldNames())
+    lines.filter("invoice_line_id < 12").write.parquet(feed)
+    jobs.run_invoice_line_dedup(spark, feed, out)
+    lines.filter("invoice_line_id >= 8").unionAll(lines).write.mode("append").parquet(feed)
+    got = jobs.run_invoice_line_dedup(spark, feed, out, files_per_batch=1)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(lines))
+    assert not os.path.exists(os.path.join(out, "checkpoint", "state"))
