@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions import amount, line_amount
+from storelens.operators.spread import lookup, spread
 from storelens.sources import Store, load_store, new_output_folder, write_snapshot
 
 # (child table, child column, parent table, parent column) for each link.
@@ -113,12 +114,15 @@ def validate_lines(store: Store) -> DataFrame:
     """Every stored invoice line with `failed_rules`, the rules it breaks (empty when valid).
 
     Existence of the invoice and the track is checked with left joins against
-    their (unique) keys, so each line is looked up once per parent.
+    their (unique) keys, so each line is looked up once per parent. Lines of one
+    invoice end up in one task, where their copies can be dropped.
     """
     lines = store.invoice_line
-    invoices = store.invoice.select("invoice_id").distinct().withColumn("_invoice_ok", F.lit(True))
+    rows = lines.count()
+    invoices = spread(store.invoice.select("invoice_id"), rows, "invoice_id").distinct().withColumn("_invoice_ok", F.lit(True))
     tracks = store.track.select("track_id").distinct().withColumn("_track_ok", F.lit(True))
-    flagged = lines.join(invoices, "invoice_id", "left").join(tracks, "track_id", "left")
+    flagged = lines.join(lookup(tracks, store.track.count()), "track_id", "left")
+    flagged = spread(flagged, rows, "invoice_id").join(invoices, "invoice_id", "left")
     any_null = F.lit(False)
     for c in lines.columns:
         any_null = any_null | F.col(c).isNull()
