@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 from storelens.operators.communities import find_communities
 from storelens.operators.components import connected_components
 from storelens.operators.pairs import count_pairs, top_pairs
+from storelens.operators.spread import lookup, spread
 from storelens.plans.facts import track_labels
 from storelens.sources import Store, load_store
 
 
 def _invoice_items(store: Store, label: str, album: bool, artist: bool, genre: bool) -> DataFrame:
     """(invoice_id, label) for every line whose invoice exists, labels joined inner."""
-    lines = store.invoice_line.select("invoice_id", "track_id").join(
-        store.invoice.select("invoice_id"), "invoice_id", "left_semi"
-    )
+    rows = store.invoice_line.count()
     labels = track_labels(store, album=album, artist=artist, genre=genre).select("track_id", label)
-    return lines.join(labels, "track_id").select("invoice_id", label)
+    items = store.invoice_line.select("invoice_id", "track_id").join(lookup(labels, store.track.count()), "track_id")
+    # Both sides are dealt out by invoice, which the pairing of each basket goes on with.
+    invoices = spread(store.invoice.select("invoice_id"), rows, "invoice_id").distinct()
+    return spread(items.select("invoice_id", label), rows, "invoice_id").join(invoices, "invoice_id")
 
 
 def genre_affinity(store: Store, n: int = 20) -> DataFrame:
