@@ -104,9 +104,8 @@ def _artist_baskets(store: Store) -> DataFrame:
     artists = store.track.select("track_id", "album_id").join(
         store.album.select("album_id", "artist_id"), "album_id"
     )
-    return store.invoice_line.select("invoice_id", "track_id").join(artists, "track_id").select(
-        "invoice_id", "artist_id"
-    )
+    items = store.invoice_line.select("invoice_id", "track_id").join(lookup(artists, store.track.count()), "track_id")
+    return spread(items.select("invoice_id", "artist_id"), store.invoice_line.count(), "invoice_id")
 
 
 def artist_copurchase_edges(store: Store, min_invoices: int = 1) -> DataFrame:
@@ -133,8 +132,9 @@ GROUP BY 1, 2
 
 def track_copurchase_pairs(store: Store, min_invoices: int = 2) -> DataFrame:
     """Track pairs on at least `min_invoices` invoices together (frequently bought together)."""
+    lines = store.invoice_line.select("invoice_id", "track_id")
     return count_pairs(
-        store.invoice_line, "invoice_id", "track_id", ("track1", "track2"), "shared_invoices", min_invoices
+        spread(lines, store.invoice_line.count(), "invoice_id"), "invoice_id", "track_id", ("track1", "track2"), "shared_invoices", min_invoices
     )
 
 
