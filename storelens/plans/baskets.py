@@ -14,15 +14,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.plans.facts import track_labels
+from storelens.operators.spread import spread
+from storelens.plans.facts import labelled_lines, track_labels
 from storelens.sources import Store, load_store
 
 
 def invoice_genres(store: Store) -> DataFrame:
     """The genre names of every invoice that has any: `invoice_id` and `items` in code point order."""
-    lines = store.invoice_line.select("invoice_id", "track_id").join(store.invoice.select("invoice_id"), "invoice_id", "left_semi")
     names = track_labels(store, album=False, artist=False).select("track_id", "genre_name")
-    return lines.join(names, "track_id").groupBy("invoice_id").agg(F.array_sort(F.collect_set("genre_name")).alias("items"))
+    invoices = spread(store.invoice.select("invoice_id"), store.invoice_line.count(), "invoice_id").distinct()
+    return labelled_lines(store, names).join(invoices, "invoice_id").groupBy("invoice_id").agg(F.array_sort(F.collect_set("genre_name")).alias("items"))
 
 
 def genre_baskets(store: Store) -> DataFrame:
@@ -96,9 +97,13 @@ def next_genre(store: Store) -> DataFrame:
     (different ones) and `next_share`, the share of all steps from `genre_name`.
     """
     order = Window.partitionBy("customer_id").orderBy("invoice_date", "invoice_id")
-    steps = (
+    bought = (
         invoice_genres(store)
         .join(store.invoice.select("invoice_id", "customer_id", "invoice_date"), "invoice_id")
+    )
+    steps = (
+        # Dealt out by the number of lines, as an invoice gives a pair for each of its genres.
+        spread(bought, store.invoice_line.count(), "customer_id")
         .select("customer_id", "items", F.lead("items").over(order).alias("next_items"))
         .filter(F.col("next_items").isNotNull())
         # A customer's equal steps are counted before they are spread out into pairs.

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import line_amount
 from storelens.operators.quality import clean_customer_rows
+from storelens.operators.spread import lookup, spread
 from storelens.sources import Store
 
 MEASURES = ("header", "line")
@@ -87,6 +88,17 @@ def track_labels(
     return out
 
 
+def labelled_lines(store: Store, labels: DataFrame, *columns: str) -> DataFrame:
+    """Lines of the tracks in `labels`, with its other columns and the lines' `columns`, dealt out by invoice.
+
+    `labels` has one row per `track_id`. Joins and groupings by invoice_id that follow stay
+    in the same tasks, whose size doesn't grow with the table.
+    """
+    lines = store.invoice_line.select("invoice_id", "track_id", *columns)
+    labelled = lines.join(lookup(labels, store.track.count()), "track_id").drop("track_id")
+    return spread(labelled, store.invoice_line.count(), "invoice_id")
+
+
 def invoice_line_summary(lines: DataFrame) -> DataFrame:
     """Per invoice_id: line rows, units and line revenue over the given line rows.
 

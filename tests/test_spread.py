@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 from storelens.operators import spread
-from storelens.plans import affinity, integrity
+from storelens.plans import affinity, baskets, integrity
 
 
 def test_tasks_grow_with_the_table(spark):
@@ -28,3 +30,19 @@ def test_results_of_large_tables(spark, sf001, monkeypatch, job, sql):
     monkeypatch.setattr(spread, "ROWS_PER_TASK", 1000)
     monkeypatch.setattr(spread, "SMALL_TABLE", 10)
     assert_same_rows(rows_of_spark(job(spark, sf001)), rows_of_duck(duck(sf001), sql))
+
+
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        (baskets.next_genre_job, "customer_id"),
+    ],
+)
+def test_tasks_of_large_tables(spark, sf001, monkeypatch, capsys, job, key):
+    small = rows_of_spark(job(spark, sf001))
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 5000)
+    monkeypatch.setattr(spread, "SMALL_TABLE", 10)
+    large = job(spark, sf001)
+    large.explain()
+    assert re.search(rf"hashpartitioning\({key}#\d+L?, \d+\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert_same_rows(rows_of_spark(large), small)
