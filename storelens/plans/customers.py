@@ -226,7 +226,7 @@ def cohort_behavior(store: Store, new_since: dt.date = NEW_SINCE, measure: str =
     # One pass over invoice: every invoice gives the first date, and those with
     # lines (line_rows not NULL after the left join) give the line metrics.
     per_invoice = store.invoice.select("invoice_id", "customer_id", "invoice_date", "total").join(
-        invoice_line_summary(store.invoice_line), "invoice_id", "left"
+        invoice_line_summary(store.invoice_line, store.invoice_line.count()), "invoice_id", "left"
     )
     spend = (
         F.col("total") * F.col("line_rows") if measure == "header" else F.col("line_revenue")
@@ -279,7 +279,7 @@ def customer_revenue_summary(store: Store) -> DataFrame:
     then everything is summed per customer.
     """
     per_invoice = store.invoice.select("invoice_id", "customer_id", "invoice_date", "total").join(
-        invoice_line_summary(store.invoice_line), "invoice_id", "left"
+        invoice_line_summary(store.invoice_line, store.invoice_line.count()), "invoice_id", "left"
     )
     return per_invoice.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("invoices"),

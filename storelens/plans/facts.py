@@ -99,14 +99,14 @@ def labelled_lines(store: Store, labels: DataFrame, *columns: str) -> DataFrame:
     return spread(labelled, store.invoice_line.count(), "invoice_id")
 
 
-def invoice_line_summary(lines: DataFrame) -> DataFrame:
-    """Per invoice_id: line rows, units and line revenue over the given line rows.
+def invoice_line_summary(lines: DataFrame, rows: int) -> DataFrame:
+    """Per invoice_id: line rows, units and line revenue over the given line rows, about `rows`.
 
     The result is hash-partitioned by invoice_id, so a following join with
     invoice on invoice_id reuses that partitioning instead of shuffling the
     summary again.
     """
-    return lines.groupBy("invoice_id").agg(
+    return spread(lines, rows, "invoice_id").groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("line_rows"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum(line_amount()).alias("line_revenue"),

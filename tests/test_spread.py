@@ -8,7 +8,7 @@ import pytest
 from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 from storelens.operators import spread
-from storelens.plans import affinity, baskets, integrity
+from storelens.plans import affinity, baskets, integrity, sales
 
 
 def test_tasks_grow_with_the_table(spark):
@@ -36,6 +36,7 @@ def test_results_of_large_tables(spark, sf001, monkeypatch, job, sql):
     ("job", "key"),
     [
         (baskets.next_genre_job, "customer_id"),
+        (sales.country_spend_profile_line, "customer_id"),
     ],
 )
 def test_tasks_of_large_tables(spark, sf001, monkeypatch, capsys, job, key):
