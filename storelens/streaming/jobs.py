@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions import amount, line_amount, month_key
-from storelens.operators.spread import spread
+from storelens.operators.spread import lookup, spread
 from storelens.plans.facts import track_labels
 from storelens.sources import load_store, new_output_folder, table_path
 from storelens.sources.store import INVOICE_LINE_SCHEMA, INVOICE_SCHEMA
@@ -167,7 +167,7 @@ def genre_sales_from_partials(partials: DataFrame) -> DataFrame:
     rows; summing per (country, genre, invoice) first makes the invoice count a
     plain count of distinct invoices.
     """
-    per_invoice = partials.groupBy("billing_country", "genre_name", "invoice_id").agg(
+    per_invoice = spread(partials, partials.count(), "invoice_id").groupBy("billing_country", "genre_name", "invoice_id").agg(
         F.sum("line_revenue").alias("line_revenue"), F.sum("units").alias("units")
     )
     return per_invoice.groupBy("billing_country", "genre_name").agg(
@@ -182,28 +182,32 @@ def run_genre_sales_by_country(
 ) -> DataFrame:
     """Line revenue, units and distinct invoices per (billing country, genre), from the line feed.
 
-    Incoming lines are joined (inner) with the static invoice, track and genre
-    tables and summed per (country, genre, invoice) within the batch; the batch's
-    partial sums are written under its batch id. Lines whose invoice or track is
-    unknown drop out. No streaming state is kept: the written partials are the
+    Each batch of lines is joined (inner) with the store's invoice, track and genre
+    tables and summed per (country, genre, invoice), in tasks whose number follows the
+    batch's size; its partial sums are written under its batch id. Lines whose invoice
+    or track is unknown drop out. No streaming state is kept: the written partials are the
     memory, and the result is their roll-up.
     """
-    store = load_store(spark, store_path)
-    invoices = store.invoice.select("invoice_id", "billing_country")
-    genres = track_labels(store, album=False).select("track_id", "genre_name")
     feed = feed_of(spark, lines, INVOICE_LINE_SCHEMA, files_per_batch)
-    labelled = feed.join(invoices, "invoice_id").join(genres, "track_id")
     write = batch_writer(f"{out_dir}/partials")
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
-        partials = batch.groupBy("billing_country", "genre_name", "invoice_id").agg(
+        store = load_store(batch.sparkSession, store_path)
+        genres = track_labels(store, album=False).select("track_id", "genre_name")
+        labelled = batch.join(lookup(genres, store.track.count()), "track_id").select(
+            "invoice_id", "genre_name", "unit_price", "quantity"
+        )
+        sold = spread(labelled, batch.count(), "invoice_id").join(
+            store.invoice.select("invoice_id", "billing_country"), "invoice_id"
+        )
+        partials = sold.groupBy("billing_country", "genre_name", "invoice_id").agg(
             amount(F.sum(line_amount())).alias("line_revenue"),
             F.sum("quantity").cast("bigint").alias("units"),
         )
         write(partials, batch_id)
 
     query = (
-        labelled.writeStream.foreachBatch(write_partials)
+        feed.writeStream.foreachBatch(write_partials)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
