@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import amount, full_name, line_amount, mean_2dp, percent_of, round_ratio
+from storelens.operators.spread import lookup, spread
 from storelens.plans.facts import check_measure, cleaned, invoice_line_summary
 from storelens.plans.sqltext import CLEANED_CUSTOMERS, money_mean
 from storelens.sources import Store, load_store
@@ -64,16 +65,17 @@ def top_track_per_customer(store: Store, name_sep: str = " ") -> DataFrame:
     """Each buying customer's single track with the highest line revenue.
 
     Revenue is summed per (customer, track); the best track per customer is
-    picked with max(struct(revenue, -track_id)), an aggregate with map-side
-    partial results, so ties go to the smaller track_id and no per-customer sort
-    is needed however many tracks one customer bought.
+    picked with max(struct(revenue, -track_id)), so ties go to the smaller track_id.
+    Lines are dealt out by customer once, which both steps use.
     """
+    rows = store.invoice_line.count()
+    tracks = lookup(store.track.select("track_id"), store.track.count())
+    lines = store.invoice_line.select("invoice_id", "track_id", line_amount().alias("revenue")).join(tracks, "track_id", "left_semi")
+    sold = spread(lines, rows, "invoice_id").join(store.invoice.select("invoice_id", "customer_id"), "invoice_id")
     per_pair = (
-        store.invoice_line.select("invoice_id", "track_id", "unit_price", "quantity")
-        .join(store.invoice.select("invoice_id", "customer_id"), "invoice_id")
+        spread(sold.drop("invoice_id"), rows, "customer_id")
         .groupBy("customer_id", "track_id")
-        .agg(F.sum(line_amount()).alias("total_revenue"))
-        .join(store.track.select("track_id"), "track_id", "left_semi")
+        .agg(F.sum("revenue").alias("total_revenue"))
     )
     best = per_pair.groupBy("customer_id").agg(
         F.max(F.struct(F.col("total_revenue"), (-F.col("track_id")).alias("neg_track"))).alias("_b")

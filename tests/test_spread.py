@@ -8,7 +8,7 @@ import pytest
 from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 from storelens.operators import spread
-from storelens.plans import affinity, baskets, integrity, sales
+from storelens.plans import affinity, baskets, customers, integrity, sales
 from storelens.streaming import jobs
 
 
@@ -39,6 +39,7 @@ def test_results_of_large_tables(spark, sf001, monkeypatch, job, sql):
         (baskets.next_genre_job, "customer_id"),
         (sales.country_spend_profile_line, "customer_id"),
         (jobs.stream_genre_sales_by_country, "invoice_id"),
+        (customers.top_track_per_customer_job, "customer_id"),
     ],
 )
 def test_tasks_of_large_tables(spark, sf001, monkeypatch, capsys, job, key):
