@@ -8,7 +8,7 @@ import pytest
 from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 from storelens.operators import spread
-from storelens.plans import affinity, baskets, customers, integrity, sales
+from storelens.plans import affinity, baskets, catalog, customers, integrity, sales
 from storelens.streaming import jobs
 
 
@@ -40,6 +40,7 @@ def test_results_of_large_tables(spark, sf001, monkeypatch, job, sql):
         (sales.country_spend_profile_line, "customer_id"),
         (jobs.stream_genre_sales_by_country, "invoice_id"),
         (customers.top_track_per_customer_job, "customer_id"),
+        (catalog.genre_sales_by_country_matrix, "invoice_id"),
     ],
 )
 def test_tasks_of_large_tables(spark, sf001, monkeypatch, capsys, job, key):
