@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import amount, full_name, line_amount, mean_2dp, percent_of, round_ratio
 from storelens.operators.spread import lookup, spread
-from storelens.plans.facts import check_measure, cleaned, invoice_line_summary
+from storelens.plans.facts import check_measure, cleaned, invoice_line_summary, labelled_lines
 from storelens.plans.sqltext import CLEANED_CUSTOMERS, money_mean
 from storelens.sources import Store, load_store
 
@@ -171,12 +171,9 @@ def multi_genre_customers(store: Store, min_genres: int = 3, name_sep: str = "")
     genres = store.track.select("track_id", "genre_id").join(
         store.genre.select("genre_id"), "genre_id"
     )
+    bought = labelled_lines(store, genres).join(store.invoice.select("invoice_id", "customer_id"), "invoice_id")
     per_customer = (
-        store.invoice_line.select("invoice_id", "track_id")
-        .join(store.invoice.select("invoice_id", "customer_id"), "invoice_id")
-        .select("customer_id", "track_id")
-        .distinct()
-        .join(genres, "track_id")
+        spread(bought.select("customer_id", "genre_id"), store.invoice_line.count(), "customer_id")
         .groupBy("customer_id")
         .agg(F.count_distinct("genre_id").alias("genre_count"))
         .filter(F.col("genre_count") >= min_genres)
