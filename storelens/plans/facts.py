@@ -55,7 +55,7 @@ def lines_with_invoice(store: Store, invoice_cols: Sequence[str], invoices: Data
     """
     inv = (store.invoice if invoices is None else invoices).select("invoice_id", *invoice_cols)
     lines = store.invoice_line.select("invoice_id", "track_id", "unit_price", "quantity")
-    return lines.join(inv, "invoice_id")
+    return spread(lines, store.invoice_line.count(), "invoice_id").join(inv, "invoice_id")
 
 
 def track_labels(

@@ -44,6 +44,7 @@ def test_results_of_large_tables(spark, sf001, monkeypatch, job, sql):
         (sales.country_spend_profile_header, "customer_id"),
         (catalog.monthly_units_by_genre_job, "invoice_id"),
         (customers.multi_genre_customers_job, "customer_id"),
+        (catalog.top_genre_abroad_line, "invoice_id"),
     ],
 )
 def test_tasks_of_large_tables(spark, sf001, monkeypatch, capsys, job, key):
