@@ -8,7 +8,7 @@ import pytest
 from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 from storelens.operators import spread
-from storelens.plans import affinity, baskets, catalog, customers, integrity, sales
+from storelens.plans import affinity, baskets, catalog, customers, integrity, models, sales
 from storelens.streaming import jobs
 
 
@@ -45,6 +45,7 @@ def test_results_of_large_tables(spark, sf001, monkeypatch, job, sql):
         (catalog.monthly_units_by_genre_job, "invoice_id"),
         (customers.multi_genre_customers_job, "customer_id"),
         (catalog.top_genre_abroad_line, "invoice_id"),
+        (models.churn_propensity_job, "customer_id"),
     ],
 )
 def test_tasks_of_large_tables(spark, sf001, monkeypatch, capsys, job, key):
