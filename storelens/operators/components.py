@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.operators.spread import spread
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id connected to it.
@@ -28,9 +30,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .filter(F.col("src") != F.col("dst"))
-        .distinct()
         .checkpoint()
     )
+    both = spread(both, both.count(), "src")
     labels = nodes.select("id").distinct().withColumn("label", F.col("id"))
     while True:
         offered = (
@@ -38,16 +40,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("label").alias("offered"))
         )
-        spread = labels.join(offered, "id", "left").select(
+        heard = labels.join(offered, "id", "left").select(
             "id", F.col("label").alias("old"), F.least("label", F.coalesce("offered", "label")).alias("label")
         )
         passed = (
-            spread.filter(F.col("label") < F.col("old"))
+            heard.filter(F.col("label") < F.col("old"))
             .groupBy(F.col("old").alias("id"))
             .agg(F.min("label").alias("passed"))
         )
         taken = (
-            spread.join(passed, "id", "left")
+            heard.join(passed, "id", "left")
             .select("id", "old", F.least("label", F.coalesce("passed", "label")).alias("label"))
             .checkpoint()
         )

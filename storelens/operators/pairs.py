@@ -18,6 +18,7 @@ def count_pairs(
     names: tuple[str, str] = ("item1", "item2"),
     count_name: str = "pair_count",
     min_count: int = 1,
+    tasks: int = 0,
 ) -> DataFrame:
     """Pair counts over baskets given as (basket, item) rows, repeats allowed.
 
@@ -28,18 +29,26 @@ def count_pairs(
     several tasks. Counts are summed per pair with partial aggregation. Baskets
     are never truncated, so every pair counts in full. Pairs seen in fewer than
     `min_count` baskets are dropped.
+
+    Large tables come from `in_parts`, dealt out by basket over `tasks`. Each part's pairs
+    are then counted where they arise, and as many tasks sum up these counts.
     """
     first, second = names
-    distinct = rows.select(F.col(basket).alias("_basket"), F.col(item).alias("_item")).distinct()
+    part = ["part"] if tasks else []
+    distinct = rows.select(*part, F.col(basket).alias("_basket"), F.col(item).alias("_item")).distinct()
     # Both sides are the same DataFrame under two aliases, so Spark plans the
     # baskets once and reuses that exchange for the second side.
     left, right = distinct.alias("l"), distinct.alias("r")
+    same_basket = [F.col(f"l.{key}") == F.col(f"r.{key}") for key in (*part, "_basket")]
     pairs = (
-        left.join(right, F.col("l._basket") == F.col("r._basket"))
+        left.join(right, same_basket)
         .filter(F.col("l._item") < F.col("r._item"))
-        .select(F.col("l._item").alias(first), F.col("r._item").alias(second))
+        .select(*(F.col(f"l.{key}") for key in part), F.col("l._item").alias(first), F.col("r._item").alias(second))
     )
-    counted = pairs.groupBy(first, second).agg(F.count(F.lit(1)).alias(count_name))
+    counted = pairs.groupBy(*part, first, second).agg(F.count(F.lit(1)).alias(count_name))
+    if tasks:
+        counted = counted.drop("part").repartition(tasks, first, second)
+        counted = counted.groupBy(first, second).agg(F.sum(count_name).alias(count_name))
     if min_count > 1:
         counted = counted.filter(F.col(count_name) >= min_count)
     return counted

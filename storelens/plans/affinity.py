@@ -13,28 +13,26 @@ from pyspark.sql import functions as F
 from storelens.operators.communities import find_communities
 from storelens.operators.components import connected_components
 from storelens.operators.pairs import count_pairs, top_pairs
-from storelens.operators.spread import lookup, spread
+from storelens.operators.spread import in_parts, lookup, tasks_for
 from storelens.plans.facts import track_labels
 from storelens.sources import Store, load_store
 
 
-def _invoice_items(store: Store, label: str, album: bool, artist: bool, genre: bool) -> DataFrame:
-    """(invoice_id, label) for every line whose invoice exists, labels joined inner."""
-    rows = store.invoice_line.count()
+def _label_pairs(store: Store, label: str, names: tuple[str, str], album: bool = False, artist: bool = False, genre: bool = False) -> DataFrame:
+    """Pairs of labels with the number of existing invoices that hold both, labels joined inner."""
+    tasks = tasks_for(store.invoice_line.count())
     labels = track_labels(store, album=album, artist=artist, genre=genre).select("track_id", label)
     items = store.invoice_line.select("invoice_id", "track_id").join(lookup(labels, store.track.count()), "track_id")
     # Both sides are dealt out by invoice, which the pairing of each basket goes on with.
-    invoices = spread(store.invoice.select("invoice_id"), rows, "invoice_id").distinct()
-    return spread(items.select("invoice_id", label), rows, "invoice_id").join(invoices, "invoice_id")
+    invoices = in_parts(store.invoice.select("invoice_id"), tasks, "invoice_id").distinct()
+    rows = in_parts(items.select("invoice_id", label), tasks, "invoice_id").join(invoices, ["part", "invoice_id"])
+    return count_pairs(rows, "invoice_id", label, names, "times_bought_together", tasks=tasks)
 
 
 def genre_affinity(store: Store, n: int = 20) -> DataFrame:
     """The n genre-name pairs bought together on the most invoices."""
     names = ("genre1", "genre2")
-    counts = count_pairs(
-        _invoice_items(store, "genre_name", album=False, artist=False, genre=True),
-        "invoice_id", "genre_name", names, "times_bought_together",
-    )
+    counts = _label_pairs(store, "genre_name", names, genre=True)
     return top_pairs(counts, n, names, "times_bought_together")
 
 
@@ -46,10 +44,7 @@ def genre_affinity_job(spark: SparkSession, path: str) -> DataFrame:
 def artist_affinity(store: Store, n: int = 20) -> DataFrame:
     """The n artist-name pairs bought together on the most invoices (namesakes merge)."""
     names = ("artist1", "artist2")
-    counts = count_pairs(
-        _invoice_items(store, "artist_name", album=True, artist=True, genre=False),
-        "invoice_id", "artist_name", names, "times_bought_together",
-    )
+    counts = _label_pairs(store, "artist_name", names, album=True, artist=True)
     return top_pairs(counts, n, names, "times_bought_together")
 
 
@@ -61,10 +56,7 @@ def artist_affinity_job(spark: SparkSession, path: str) -> DataFrame:
 def album_affinity(store: Store, n: int = 20) -> DataFrame:
     """The n album-title pairs bought together on the most invoices (titles merge)."""
     names = ("album1", "album2")
-    counts = count_pairs(
-        _invoice_items(store, "album_title", album=True, artist=False, genre=False),
-        "invoice_id", "album_title", names, "times_bought_together",
-    )
+    counts = _label_pairs(store, "album_title", names, album=True)
     return top_pairs(counts, n, names, "times_bought_together")
 
 
@@ -99,20 +91,20 @@ ALBUM_AFFINITY_SQL = _affinity_sql("al.title", "JOIN album al ON t.album_id = al
 # artist graph
 
 
-def _artist_baskets(store: Store) -> DataFrame:
+def _artist_items(store: Store) -> DataFrame:
     """(invoice_id, artist_id) over invoice_line, track and album (inner)."""
     artists = store.track.select("track_id", "album_id").join(
         store.album.select("album_id", "artist_id"), "album_id"
     )
     items = store.invoice_line.select("invoice_id", "track_id").join(lookup(artists, store.track.count()), "track_id")
-    return spread(items.select("invoice_id", "artist_id"), store.invoice_line.count(), "invoice_id")
+    return items.select("invoice_id", "artist_id")
 
 
 def artist_copurchase_edges(store: Store, min_invoices: int = 1) -> DataFrame:
     """Every artist-id pair sharing an invoice, with the number of shared invoices."""
-    return count_pairs(
-        _artist_baskets(store), "invoice_id", "artist_id", ("artist1", "artist2"), "shared_invoices", min_invoices
-    )
+    tasks = tasks_for(store.invoice_line.count())
+    baskets = in_parts(_artist_items(store), tasks, "invoice_id")
+    return count_pairs(baskets, "invoice_id", "artist_id", ("artist1", "artist2"), "shared_invoices", min_invoices, tasks)
 
 
 def artist_copurchase_edges_job(spark: SparkSession, path: str) -> DataFrame:
@@ -132,10 +124,9 @@ GROUP BY 1, 2
 
 def track_copurchase_pairs(store: Store, min_invoices: int = 2) -> DataFrame:
     """Track pairs on at least `min_invoices` invoices together (frequently bought together)."""
-    lines = store.invoice_line.select("invoice_id", "track_id")
-    return count_pairs(
-        spread(lines, store.invoice_line.count(), "invoice_id"), "invoice_id", "track_id", ("track1", "track2"), "shared_invoices", min_invoices
-    )
+    tasks = tasks_for(store.invoice_line.count())
+    baskets = in_parts(store.invoice_line.select("invoice_id", "track_id"), tasks, "invoice_id")
+    return count_pairs(baskets, "invoice_id", "track_id", ("track1", "track2"), "shared_invoices", min_invoices, tasks)
 
 
 def track_copurchase_pairs_job(spark: SparkSession, path: str) -> DataFrame:
@@ -158,8 +149,7 @@ def artist_graph_components(store: Store, min_invoices: int = 2) -> DataFrame:
     link is its own component. component_id is the smallest artist id in the
     component and component_size its number of nodes.
     """
-    baskets = _artist_baskets(store)
-    nodes = baskets.select(F.col("artist_id").alias("id")).distinct()
+    nodes = _artist_items(store).select(F.col("artist_id").alias("id")).distinct()
     edges = artist_copurchase_edges(store, min_invoices).select(
         F.col("artist1").alias("src"), F.col("artist2").alias("dst")
     )
@@ -197,7 +187,7 @@ def artist_communities(store: Store) -> DataFrame:
     community_id is the smallest artist id in the community and community_size its number
     of artists; an artist without links is alone.
     """
-    nodes = _artist_baskets(store).select(F.col("artist_id").alias("id")).distinct()
+    nodes = _artist_items(store).select(F.col("artist_id").alias("id")).distinct()
     edges = artist_copurchase_edges(store).toDF("src", "dst", "weight")
     groups = find_communities(nodes, edges).checkpoint()
     sizes = groups.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))

@@ -8,6 +8,7 @@ import pytest
 from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 from storelens.operators import spread
+from storelens.operators.pairs import count_pairs
 from storelens.plans import affinity, baskets, catalog, customers, integrity, models, sales
 from storelens.streaming import jobs
 
@@ -56,3 +57,16 @@ def test_tasks_of_large_tables(spark, sf001, monkeypatch, capsys, job, key):
     large.explain()
     assert re.search(rf"hashpartitioning\({key}#\d+L?, \d+\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert_same_rows(rows_of_spark(large), small)
+
+
+@pytest.mark.parametrize("job", [affinity.artist_copurchase_edges_job, affinity.artist_graph_components_job])
+def test_tasks_that_sum_pairs(spark, sf001, monkeypatch, job):
+    """Pairs are counted in the parts where they arise, then summed in as many tasks."""
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 5000)
+    monkeypatch.setattr(spread, "SMALL_TABLE", 10)
+    counted, tasks = [], spread.tasks_for(spark.read.parquet(f"{sf001}/invoice_line.parquet").count())
+    monkeypatch.setattr(affinity, "count_pairs", lambda *args: counted.append(count_pairs(*args)) or counted[-1])
+    job(spark, sf001)
+    plan = counted[0]._jdf.queryExecution().toString()
+    assert re.search(rf"hashpartitioning\(artist1#\d+L, artist2#\d+L, {tasks}\), REPARTITION_BY_NUM", plan)
+    assert len(re.findall(r"Exchange", plan.split("== Physical Plan ==")[1].split("SortMergeJoin [part")[0])) == 1
