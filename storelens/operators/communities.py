@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.components import connected_components
+from storelens.operators.spread import spread
 from storelens.sources import new_output_folder, write_snapshot
 
 WHOLE = "decimal(38,0)"
 # A graph counts as settled after this many turns without a gain of 1%.
 PATIENCE = 6
+FEW_NODES = 1_000_000
 
 
 def _product(a: Column, b: Column) -> Column:
@@ -39,9 +41,15 @@ def _settle(links: DataFrame, weight: int, folder: str) -> tuple[DataFrame, int,
     and whether any nodes came together.
     """
     nodes = links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree")).withColumn("community", F.col("id"))
+    # Every task is told where the nodes are, as long as they are few; the links then needn't move.
+    few = nodes.count() <= FEW_NODES
+
+    def told(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if few else df
+
     best, highest, steady = None, None, 0
     for turn in count():
-        near = links.join(nodes.select(F.col("id").alias("dst"), F.col("community").alias("near")), "dst")
+        near = links.join(told(nodes.select(F.col("id").alias("dst"), F.col("community").alias("near"))), "dst")
         near = near.groupBy(F.col("src").alias("id"), "near").agg(
             F.sum("weight").alias("linked"), F.sum(F.when(F.col("src") != F.col("dst"), F.col("weight")).otherwise(0)).alias("pull")
         )
@@ -51,7 +59,7 @@ def _settle(links: DataFrame, weight: int, folder: str) -> tuple[DataFrame, int,
         gain = _product(F.lit(weight), F.col("pull")) - _product(F.col("degree"), others)
         choices = (
             near.join(nodes, "id")
-            .join(sizes, "near")
+            .join(told(sizes), "near")
             .groupBy("id", "community", "degree")
             .agg(
                 F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "near")).alias("choice"),
@@ -100,7 +108,11 @@ def find_communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = both.unionByName(itself)
     for level in count():
         links = write_snapshot(links, f"{folder}/links-{level}")
-        settled, surplus, joined = _settle(links, weight, f"{folder}/level-{level}")
+        # Kept by node for all turns, which then sum up a node's links where they lie.
+        held = spread(links, links.count(), "src").persist()
+        held.count()
+        settled, surplus, joined = _settle(held, weight, f"{folder}/level-{level}")
+        held.unpersist()
         if not joined:
             break
         moved = settled.select(F.col("id").alias("community"), F.col("community").alias("next"))

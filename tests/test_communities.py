@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from storelens.operators import communities, spread
 from storelens.operators.communities import find_communities
 from storelens.plans import affinity
 from storelens.sources import load_store
@@ -68,3 +69,17 @@ def test_artist_groups_are_about_as_good_as_greedy_merging(spark, sf001):
     assert modularity(edges, group) >= 0.7 * modularity(edges, greedy(group, edges))
     assert all(r.community_size == Counter(group.values())[r.community_id] for r in rows)
     assert all(c == min(a for a in group if group[a] == c) for c in set(group.values()))
+
+
+def test_links_of_large_graphs(spark, monkeypatch):
+    """Links are dealt out by their number, and the communities stay the same."""
+    edges = [(1, 2, 5), (1, 3, 5), (2, 3, 5), (4, 5, 5), (4, 6, 5), (5, 6, 5), (3, 4, 1)]
+    ids = spark.range(1, 7)
+    links = spark.createDataFrame(edges, "src long, dst long, weight long")
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(spread, "SMALL_TABLE", 4)
+    parts, settle = [], communities._settle
+    monkeypatch.setattr(communities, "_settle", lambda held, *rest: parts.append(held.rdd.getNumPartitions()) or settle(held, *rest))
+    assert dict(map(tuple, find_communities(ids, links).collect())) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4}
+    # Seven links in both directions, and each of six nodes with itself.
+    assert parts[0] == (2 * 7 + 6) // 2
