@@ -14,26 +14,42 @@ from storelens.operators.communities import find_communities
 from storelens.operators.components import connected_components
 from storelens.operators.pairs import count_pairs, top_pairs
 from storelens.operators.spread import in_parts, lookup, tasks_for
-from storelens.plans.facts import track_labels
+from storelens.plans.facts import label_numbers
 from storelens.sources import Store, load_store
 
 
-def _label_pairs(store: Store, label: str, names: tuple[str, str], album: bool = False, artist: bool = False, genre: bool = False) -> DataFrame:
-    """Pairs of labels with the number of existing invoices that hold both, labels joined inner."""
-    tasks = tasks_for(store.invoice_line.count())
-    labels = track_labels(store, album=album, artist=artist, genre=genre).select("track_id", label)
-    items = store.invoice_line.select("invoice_id", "track_id").join(lookup(labels, store.track.count()), "track_id")
-    # Both sides are dealt out by invoice, which the pairing of each basket goes on with.
-    invoices = in_parts(store.invoice.select("invoice_id"), tasks, "invoice_id").distinct()
-    rows = in_parts(items.select("invoice_id", label), tasks, "invoice_id").join(invoices, ["part", "invoice_id"])
-    return count_pairs(rows, "invoice_id", label, names, "times_bought_together", tasks=tasks)
-
+def _top_label_pairs(store: Store, label: str, names: tuple[str, str], n: int, sold: DataFrame | None) -> DataFrame:
+    """The n pairs of labels on the most existing invoices together, labels joined inner.
 
-def genre_affinity(store: Store, n: int = 20) -> DataFrame:
+    Baskets and pairs hold numbers for the labels, as most pairs of a large table differ
+    and are all moved. Only the leading pairs, with all that tie with the last of them,
+    get their labels back. `sold` are the store's `sold_lines`, if at hand.
+    """
+    tasks = tasks_for(store.invoice_line.count())
+    numbers = label_numbers(store, label)
+    if sold is None:
+        numbered = lookup(numbers.select("track_id", "number"), store.track.count())
+        items = store.invoice_line.select("invoice_id", "track_id").join(numbered, "track_id").select("invoice_id", "number")
+        # Both sides are dealt out by invoice, which the pairing of each basket goes on with.
+        invoices = in_parts(store.invoice.select("invoice_id"), tasks, "invoice_id").distinct()
+        rows = in_parts(items, tasks, "invoice_id").join(invoices, ["part", "invoice_id"])
+    else:
+        rows = sold.filter(F.col(label).isNotNull()).select("part", "invoice_id", F.col(label).alias("number"))
+    count = "times_bought_together"
+    counts = count_pairs(rows, "invoice_id", "number", ("number1", "number2"), count, tasks=tasks)
+    last = counts.select(count).orderBy(F.desc(count)).limit(n).agg(F.min(count).alias("last"))
+    leading = counts.join(F.broadcast(last), F.col(count) >= F.col("last"))
+    labels = numbers.select("number", label).distinct()
+    for side in ("1", "2"):
+        leading = leading.join(labels.toDF(f"number{side}", f"label{side}"), f"number{side}")
+    first, second = names
+    pairs = leading.select(F.least("label1", "label2").alias(first), F.greatest("label1", "label2").alias(second), count)
+    return top_pairs(pairs, n, names, count)
+
+
+def genre_affinity(store: Store, n: int = 20, sold: DataFrame | None = None) -> DataFrame:
     """The n genre-name pairs bought together on the most invoices."""
-    names = ("genre1", "genre2")
-    counts = _label_pairs(store, "genre_name", names, genre=True)
-    return top_pairs(counts, n, names, "times_bought_together")
+    return _top_label_pairs(store, "genre_name", ("genre1", "genre2"), n, sold)
 
 
 def genre_affinity_job(spark: SparkSession, path: str) -> DataFrame:
@@ -41,11 +57,9 @@ def genre_affinity_job(spark: SparkSession, path: str) -> DataFrame:
     return genre_affinity(load_store(spark, path))
 
 
-def artist_affinity(store: Store, n: int = 20) -> DataFrame:
+def artist_affinity(store: Store, n: int = 20, sold: DataFrame | None = None) -> DataFrame:
     """The n artist-name pairs bought together on the most invoices (namesakes merge)."""
-    names = ("artist1", "artist2")
-    counts = _label_pairs(store, "artist_name", names, album=True, artist=True)
-    return top_pairs(counts, n, names, "times_bought_together")
+    return _top_label_pairs(store, "artist_name", ("artist1", "artist2"), n, sold)
 
 
 def artist_affinity_job(spark: SparkSession, path: str) -> DataFrame:
@@ -53,11 +67,9 @@ def artist_affinity_job(spark: SparkSession, path: str) -> DataFrame:
     return artist_affinity(load_store(spark, path))
 
 
-def album_affinity(store: Store, n: int = 20) -> DataFrame:
+def album_affinity(store: Store, n: int = 20, sold: DataFrame | None = None) -> DataFrame:
     """The n album-title pairs bought together on the most invoices (titles merge)."""
-    names = ("album1", "album2")
-    counts = _label_pairs(store, "album_title", names, album=True)
-    return top_pairs(counts, n, names, "times_bought_together")
+    return _top_label_pairs(store, "album_title", ("album1", "album2"), n, sold)
 
 
 def album_affinity_job(spark: SparkSession, path: str) -> DataFrame:

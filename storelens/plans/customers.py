@@ -61,19 +61,21 @@ def top_customers_per_country_job(spark: SparkSession, path: str) -> DataFrame:
 # top_track_per_customer
 
 
-def top_track_per_customer(store: Store, name_sep: str = " ") -> DataFrame:
+def top_track_per_customer(store: Store, name_sep: str = " ", sold: DataFrame | None = None) -> DataFrame:
     """Each buying customer's single track with the highest line revenue.
 
     Revenue is summed per (customer, track); the best track per customer is
     picked with max(struct(revenue, -track_id)), so ties go to the smaller track_id.
-    Lines are dealt out by customer once, which both steps use.
+    Lines are dealt out by customer once, which both steps use. `sold` are the store's
+    `sold_lines`, if at hand.
     """
     rows = store.invoice_line.count()
-    tracks = lookup(store.track.select("track_id"), store.track.count())
-    lines = store.invoice_line.select("invoice_id", "track_id", line_amount().alias("revenue")).join(tracks, "track_id", "left_semi")
-    sold = spread(lines, rows, "invoice_id").join(store.invoice.select("invoice_id", "customer_id"), "invoice_id")
+    if sold is None:
+        tracks = lookup(store.track.select("track_id"), store.track.count())
+        lines = store.invoice_line.select("invoice_id", "track_id", "unit_price", "quantity").join(tracks, "track_id", "left_semi")
+        sold = spread(lines, rows, "invoice_id").join(store.invoice.select("invoice_id", "customer_id"), "invoice_id")
     per_pair = (
-        spread(sold.drop("invoice_id"), rows, "customer_id")
+        spread(sold.select("customer_id", "track_id", line_amount().alias("revenue")), rows, "customer_id")
         .groupBy("customer_id", "track_id")
         .agg(F.sum("revenue").alias("total_revenue"))
     )
@@ -166,12 +168,19 @@ GROUP BY c.customer_id, full_name
 # multi_genre_customers
 
 
-def multi_genre_customers(store: Store, min_genres: int = 3, name_sep: str = "") -> DataFrame:
-    """Customers who bought tracks of at least `min_genres` distinct genre ids."""
-    genres = store.track.select("track_id", "genre_id").join(
-        store.genre.select("genre_id"), "genre_id"
-    )
-    bought = labelled_lines(store, genres).join(store.invoice.select("invoice_id", "customer_id"), "invoice_id")
+def multi_genre_customers(
+    store: Store, min_genres: int = 3, name_sep: str = "", sold: DataFrame | None = None
+) -> DataFrame:
+    """Customers who bought tracks of at least `min_genres` distinct genre ids.
+
+    `sold` are the store's `sold_lines`, if at hand.
+    """
+    known = store.genre.select("genre_id")
+    if sold is None:
+        genres = store.track.select("track_id", "genre_id").join(known, "genre_id")
+        bought = labelled_lines(store, genres).join(store.invoice.select("invoice_id", "customer_id"), "invoice_id")
+    else:
+        bought = sold.join(known, "genre_id")
     per_customer = (
         spread(bought.select("customer_id", "genre_id"), store.invoice_line.count(), "customer_id")
         .groupBy("customer_id")

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from storelens.functions import line_amount
 from storelens.operators.quality import clean_customer_rows
-from storelens.operators.spread import lookup, spread
+from storelens.operators.spread import in_parts, lookup, spread, tasks_for
 from storelens.sources import Store
 
 MEASURES = ("header", "line")
+LABELS = ("genre_name", "artist_name", "album_title")
 
 
 def check_measure(measure: str) -> None:
@@ -100,6 +101,33 @@ def labelled_lines(store: Store, labels: DataFrame, *columns: str) -> DataFrame:
     return spread(labelled, store.invoice_line.count(), "invoice_id")
 
 
+def label_numbers(store: Store, label: str) -> DataFrame:
+    """Each track with its `number`, the smallest id of a track with the same label, and the label itself.
+
+    `label` is genre_name, artist_name or album_title; tracks without one are left out.
+    """
+    tables = {"album": label != "genre_name", "artist": label == "artist_name", "genre": label == "genre_name"}
+    labels = track_labels(store, **tables).select("track_id", label)
+    return labels.join(labels.groupBy(label).agg(F.min("track_id").alias("number")), label)
+
+
+def sold_lines(store: Store) -> DataFrame:
+    """Lines of existing invoices and tracks with what the analyses of a whole run take from both.
+
+    Names are given by their `label_numbers`, in columns called as the labels. Lines are
+    dealt out by invoice over tasks of bounded size, numbered by `part`. A run that keeps
+    this table moves its lines once instead of once for each analysis.
+    """
+    tasks = tasks_for(store.invoice_line.count())
+    tracks = store.track.select("track_id", "genre_id")
+    for label in LABELS:
+        tracks = tracks.join(label_numbers(store, label).select("track_id", F.col("number").alias(label)), "track_id", "left")
+    lines = store.invoice_line.select("invoice_id", "track_id", "unit_price", "quantity")
+    lines = lines.join(lookup(tracks, store.track.count()), "track_id")
+    invoices = store.invoice.select("invoice_id", "customer_id", "billing_country", "total")
+    return in_parts(lines, tasks, "invoice_id").join(in_parts(invoices, tasks, "invoice_id"), ["part", "invoice_id"])
+
+
 def invoice_line_summary(lines: DataFrame, rows: int) -> DataFrame:
     """Per invoice_id: line rows, units and line revenue over the given line rows, about `rows`.
 

@@ -12,40 +12,45 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.plans import affinity, catalog, customers, retention, sales
 from storelens.plans.cleaning import clean_customers
+from storelens.plans.facts import sold_lines
 from storelens.sources import Store, load_store
 from storelens.sources.runs import finish_run, new_run, output_of_store, read_newest
 
 REPORT_INACTIVE_AS_OF = dt.date(2021, 1, 1)
 
 
-def report_analyses(store: Store) -> dict[str, Callable[[], DataFrame]]:
-    """Analysis name -> builder over a store whose customers are already cleaned."""
+def report_analyses(store: Store, sold: DataFrame, market: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Analysis name -> builder over a store whose customers are already cleaned.
+
+    `sold` are the store's `sold_lines` and `market` the `track_sales` over them.
+    """
     return {
-        "top_tracks_in_market": lambda: catalog.top_tracks(store),
+        "top_tracks_in_market": lambda: catalog.top_tracks(store, sales=market),
         "customers_by_country": lambda: sales.customers_by_country(store.customer),
         "customers_by_location": lambda: sales.customers_by_location(store.customer),
         "revenue_by_billing_location": lambda: sales.revenue_by_location(store.invoice),
         "top_customers_per_country": lambda: customers.top_customers_per_country(store),
-        "top_track_per_customer": lambda: customers.top_track_per_customer(store),
+        "top_track_per_customer": lambda: customers.top_track_per_customer(store, sold=sold),
         "purchase_frequency": lambda: customers.purchase_frequency(store),
         "avg_order_value": lambda: customers.avg_order_value(store),
         "orders_by_country": lambda: sales.orders_by_country(store.invoice),
         "monthly_churn": lambda: retention.monthly_churn(store.invoice),
-        "genre_market_share": lambda: catalog.genre_market_share(store),
-        "multi_genre_customers": lambda: customers.multi_genre_customers(store),
-        "genre_ranking_in_market": lambda: catalog.genre_ranking(store),
+        "genre_market_share": lambda: catalog.genre_market_share(store, sales=market),
+        "multi_genre_customers": lambda: customers.multi_genre_customers(store, sold=sold),
+        "genre_ranking_in_market": lambda: catalog.genre_ranking(store, sales=market),
         "inactive_customers": lambda: retention.inactive_customers(store, as_of=REPORT_INACTIVE_AS_OF),
-        "album_recommendations": lambda: catalog.album_recommendations(store),
-        "top_genre_abroad": lambda: catalog.top_genre_abroad(store),
+        "album_recommendations": lambda: catalog.album_recommendations(store, sales=market),
+        "top_genre_abroad": lambda: catalog.top_genre_abroad(store, sold=sold),
         "cohort_behavior": lambda: customers.cohort_behavior(store),
-        "genre_affinity": lambda: affinity.genre_affinity(store),
-        "artist_affinity": lambda: affinity.artist_affinity(store),
-        "album_affinity": lambda: affinity.album_affinity(store),
+        "genre_affinity": lambda: affinity.genre_affinity(store, sold=sold),
+        "artist_affinity": lambda: affinity.artist_affinity(store, sold=sold),
+        "album_affinity": lambda: affinity.album_affinity(store, sold=sold),
         "regional_behavior": lambda: sales.regional_behavior(store),
         "churn_by_country": lambda: retention.churn_by_country(store),
         "risk_profile": lambda: retention.risk_profile(store),
@@ -63,13 +68,23 @@ def report_table(spark: SparkSession, out_dir: str, analysis: str) -> DataFrame:
 def store_report(spark: SparkSession, store: Store, out_dir: str) -> DataFrame:
     """Clean, run every analysis, write each result; returns (analysis, row_count).
 
-    The row counts are read from the written tables, so they describe exactly
-    what was stored.
+    Lines are joined to their invoices and tracks once and kept on the executors' disks
+    until all analyses are written. The row counts are read from the written tables, so
+    they describe exactly what was stored.
     """
     run = new_run(out_dir)
-    analyses = report_analyses(store.with_customer(clean_customers(store.customer, f"{run}/cleaning")))
-    for name, build in analyses.items():
-        build().write.parquet(f"{run}/results/{name}")
+    store = store.with_customer(clean_customers(store.customer, f"{run}/cleaning"))
+    sold = sold_lines(store).persist(StorageLevel.DISK_ONLY)
+    market = catalog.track_sales(store, sold=sold).drop("all_line").persist(StorageLevel.DISK_ONLY)
+    try:
+        # Analyses go on with the parts of a kept table once it is complete.
+        sold.count(), market.count()
+        analyses = report_analyses(store, sold, market)
+        for name, build in analyses.items():
+            build().write.parquet(f"{run}/results/{name}")
+    finally:
+        market.unpersist()
+        sold.unpersist()
     finish_run(spark, out_dir, run)
     counts = [
         spark.read.parquet(f"{run}/results/{name}")

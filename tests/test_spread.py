@@ -59,6 +59,21 @@ def test_tasks_of_large_tables(spark, sf001, monkeypatch, capsys, job, key):
     assert_same_rows(rows_of_spark(large), small)
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (affinity.artist_affinity_job, affinity.ARTIST_AFFINITY_SQL),
+        (affinity.album_affinity_job, affinity.ALBUM_AFFINITY_SQL),
+    ],
+)
+def test_pairs_of_names_are_moved_as_numbers(spark, sf001, monkeypatch, job, sql):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 5000)
+    monkeypatch.setattr(spread, "SMALL_TABLE", 10)
+    pairs = job(spark, sf001)
+    assert re.search(r"hashpartitioning\(number1#\d+L, number2#\d+L, \d+\)", pairs._jdf.queryExecution().toString())
+    assert_same_rows(rows_of_spark(pairs), rows_of_duck(duck(sf001), sql))
+
+
 @pytest.mark.parametrize("job", [affinity.artist_copurchase_edges_job, affinity.artist_graph_components_job])
 def test_tasks_that_sum_pairs(spark, sf001, monkeypatch, job):
     """Pairs are counted in the parts where they arise, then summed in as many tasks."""
