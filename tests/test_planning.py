@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections import Counter
 from dataclasses import replace
 from itertools import combinations
@@ -13,6 +14,7 @@ from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from golden import golden_store
 from pyspark.sql import functions as F
 
+from storelens.operators import spread
 from storelens.plans import baskets, campaigns, forecast, mart, retention, sales
 from storelens.plans.facts import cleaned
 from storelens.sources import load_store
@@ -138,6 +140,14 @@ def test_mart_is_replaced_and_read_by_month(spark, tmp_path):
     assert january.count() == 7 and len(january.inputFiles()) >= 1
 
 
+def test_mart_deals_lines_out_by_invoice_only_once(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(spread, "SMALL_TABLE", 2)
+    plan = mart.sales_rows(cleaned(golden_store(spark)))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(invoice_id#\d+L, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\([^)]*invoice_line_id", plan)
+
+
 def invoices(spark, months):
     """One invoice a month: rows of country, months from 2015-01 on, and total."""
     rows = [(i, 1, dt.datetime(2015 + m // 12, m % 12 + 1, 28), country, total) for i, (country, m, total) in enumerate(months)]
