@@ -37,8 +37,8 @@ def _top_label_pairs(store: Store, label: str, names: tuple[str, str], n: int, s
         rows = sold.filter(F.col(label).isNotNull()).select("part", "invoice_id", F.col(label).alias("number"))
     count = "times_bought_together"
     counts = count_pairs(rows, "invoice_id", "number", ("number1", "number2"), count, tasks=tasks)
-    last = counts.select(count).orderBy(F.desc(count)).limit(n).agg(F.min(count).alias("last"))
-    leading = counts.join(F.broadcast(last), F.col(count) >= F.col("last"))
+    highest = counts.select(count).orderBy(F.desc(count)).limit(n).distinct()
+    leading = counts.join(F.broadcast(highest), count)
     labels = numbers.select("number", label).distinct()
     for side in ("1", "2"):
         leading = leading.join(labels.toDF(f"number{side}", f"label{side}"), f"number{side}")
